@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import cards, marts, staging
+from repopulse.operators import quality
+from repopulse.plans import activity, cards, marts, staging
 from repopulse.sources.tables import Tables
 
 
@@ -81,3 +82,90 @@ def raw_counts(spark: SparkSession, folder: str) -> DataFrame:
 def commits_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
     return cards.commits_by_weekday(m.fact_commits, m.dim_repositories, m.dim_dates)
+
+
+# --- data quality ---------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(models(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(models(spark, folder))
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_accepted_values(models(spark, folder).stg_issues)
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_relationships(models(spark, folder))
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.source_freshness({n: t.read(n) for n in ("raw_repos", "raw_commits", "raw_issues")})
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 17 declared checks as a report (use the build jobs to fail a run on it)."""
+    return quality.quality_report(models(spark, folder))
+
+
+def name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.name_collisions(Tables(spark, folder).raw_repos)
+
+
+def orphan_commits(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.orphan_commits(t.raw_commits, t.raw_repos)
+
+
+def state_flag_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.state_flag_mismatch(Tables(spark, folder).raw_issues)
+
+
+# --- activity analyses ----------------------------------------------------------
+
+
+def commits_per_repo_day(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.commits_per_repo_day(Tables(spark, folder).raw_commits)
+
+
+def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.monthly_activity(t.raw_commits, t.raw_issues)
+
+
+def author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.author_activity(Tables(spark, folder).raw_commits)
+
+
+def top_authors_per_repo(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.top_authors_per_repo(Tables(spark, folder).raw_commits)
+
+
+def issue_close_time_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.issue_close_time_stats(models(spark, folder).stg_issues)
+
+
+def open_issue_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.open_issue_backlog_daily(Tables(spark, folder).raw_issues)
+
+
+def rolling_commit_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rolling_commit_velocity(Tables(spark, folder).raw_commits)
+
+
+def commit_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.commit_streaks(Tables(spark, folder).raw_commits)
+
+
+def language_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.language_summary(Tables(spark, folder).raw_repos)
+
+
+def repo_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return activity.repo_activity_summary(m.dim_repositories, m.stg_commits, m.stg_issues)
