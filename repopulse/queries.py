@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import quality
-from repopulse.plans import activity, cards, marts, staging
+from repopulse.plans import activity, cards, history, marts, staging
 from repopulse.sources.tables import Tables
 
 
@@ -169,3 +169,68 @@ def language_summary(spark: SparkSession, folder: str) -> DataFrame:
 def repo_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
     return activity.repo_activity_summary(m.dim_repositories, m.stg_commits, m.stg_issues)
+
+
+# --- histories across load runs ------------------------------------------------------
+
+
+def latest_repo_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return history.latest_repo_snapshot(Tables(spark, folder).repo_fetches)
+
+
+def latest_issue_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return history.latest_issue_snapshot(Tables(spark, folder).issue_fetches)
+
+
+def star_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return history.star_growth(Tables(spark, folder).repo_fetches)
+
+
+def repo_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    return history.repo_history_scd2(Tables(spark, folder).repo_fetches)
+
+
+def renamed_repos(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.renamed_repos(t.raw_repos, t.repo_fetches)
+
+
+def reopened_issues(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.reopened_issues(t.raw_issues, t.issue_fetches)
+
+
+def issue_state_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.issue_state_transitions(t.raw_issues, t.issue_fetches)
+
+
+def issue_title_edits(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.issue_title_edits(t.raw_issues, t.issue_fetches)
+
+
+def shared_commits(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.shared_commits(t.raw_commits, t.commit_fetches)
+
+
+def late_commits(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.late_commits(t.raw_commits, t.commit_fetches)
+
+
+def ingest_lag_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.ingest_lag_by_run(t.raw_commits, t.commit_fetches)
+
+
+def run_yield(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.run_yield(
+        [
+            ("repos", t.repo_fetches, t.raw_repos, "id"),
+            ("commits", t.commit_fetches, t.raw_commits, "sha"),
+            ("issues", t.issue_fetches, t.raw_issues, "id"),
+        ]
+    )
