@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import quality
-from repopulse.plans import activity, cards, history, marts, staging
-from repopulse.sources.tables import Tables
+from repopulse.plans import activity, cards, history, loading, marts, staging
+from repopulse.session import new_work_dir
+from repopulse.sources.tables import Tables, table_path
 
 
 def models(spark: SparkSession, folder: str) -> marts.Models:
@@ -234,3 +235,52 @@ def run_yield(spark: SparkSession, folder: str) -> DataFrame:
             ("issues", t.issue_fetches, t.raw_issues, "id"),
         ]
     )
+
+
+# --- loading ---------------------------------------------------------------------------
+
+
+def _merge_query(spark: SparkSession, folder: str, entity: loading.Entity) -> DataFrame:
+    t = Tables(spark, folder)
+    out = new_work_dir(spark, f"merge_{entity.name}")
+    return loading.merge_and_write(spark, entity, t.read(entity.raw), t.read(entity.fetches), table_path(out, entity.raw))
+
+
+def upsert_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored repositories merged with the search rows, written to a new location."""
+    return _merge_query(spark, folder, loading.REPOS)
+
+
+def insert_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored commits plus the newly seen ones, written to a new location."""
+    return _merge_query(spark, folder, loading.COMMITS)
+
+
+def upsert_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored issues merged with the sightings, written to a new location."""
+    return _merge_query(spark, folder, loading.ISSUES)
+
+
+def load_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all three fetch tables into the stored raw tables (written to a new folder)."""
+    t = Tables(spark, folder)
+    stored = {e.raw: t.read(e.raw) for e in loading.ENTITIES}
+    batches = {e.fetches: t.read(e.fetches) for e in loading.ENTITIES}
+    return loading.load_raw(spark, stored, batches, new_work_dir(spark, "load_raw"))
+
+
+def create_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create missing raw tables in ``folder``; existing ones are left as they are."""
+    return loading.create_raw_tables(spark, folder)
+
+
+def evolve_commits_layout(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_work_dir(spark, "evolve_commits")
+    df = loading.evolve_commits_layout(Tables(spark, folder).legacy_commits)
+    return loading.write_and_read(spark, df, table_path(out, "raw_commits"))
+
+
+def evolve_issues_layout(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_work_dir(spark, "evolve_issues")
+    df = loading.evolve_issues_layout(Tables(spark, folder).legacy_issues)
+    return loading.write_and_read(spark, df, table_path(out, "raw_issues"))
