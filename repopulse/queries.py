@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import quality
 from repopulse.plans import activity, cards, history, loading, marts, staging
+from repopulse.plans import runs as runs_plans
 from repopulse.session import new_work_dir
+from repopulse.sources import api
 from repopulse.sources.tables import Tables, table_path
 
 
@@ -284,3 +286,43 @@ def evolve_issues_layout(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "evolve_issues")
     df = loading.evolve_issues_layout(Tables(spark, folder).legacy_issues)
     return loading.write_and_read(spark, df, table_path(out, "raw_issues"))
+
+
+# --- landed API responses -------------------------------------------------------------
+
+
+def _resolved(spark: SparkSession, folder: str) -> DataFrame:
+    return api.resolve_attempts(Tables(spark, folder).api_responses)
+
+
+def resolve_fetch_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return api.resolve_fetch_attempts(Tables(spark, folder).api_responses)
+
+
+def extract_repos(spark: SparkSession, folder: str) -> DataFrame:
+    return api.extract_repos(_resolved(spark, folder), Tables(spark, folder).load_runs)
+
+
+def extract_commits(spark: SparkSession, folder: str) -> DataFrame:
+    return api.extract_commits(_resolved(spark, folder), Tables(spark, folder).load_runs)
+
+
+def extract_issues(spark: SparkSession, folder: str) -> DataFrame:
+    return api.extract_issues(_resolved(spark, folder))
+
+
+def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return api.quarantine_bad_responses(_resolved(spark, folder))
+
+
+def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
+    runs = Tables(spark, folder).load_runs
+    return api.plan_requests(api.extract_repos(_resolved(spark, folder), runs), runs)
+
+
+def run_health(spark: SparkSession, folder: str) -> DataFrame:
+    return runs_plans.run_health(Tables(spark, folder).load_runs, _resolved(spark, folder))
+
+
+def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return runs_plans.fetch_retry_summary(_resolved(spark, folder))
