@@ -196,3 +196,38 @@ def raise_on_failures(report_rows: Sequence, report: DataFrame | None = None, re
     failed = [f"{r['model']}.{r['column_name']} {r['check_name']} ({r['failures']})" for r in report_rows if r["status"] == "fail"]
     if failed:
         raise QualityCheckFailed("failed checks: " + ", ".join(failed), report=report, result=result)
+
+
+def model_report(models: Models, model: str) -> DataFrame:
+    """The declared checks of one model, in the layout of :func:`quality_report`.
+
+    Returns None when the model declares no checks.
+    """
+    spark = models.raw_repos.sparkSession
+    own = checks_of(model)
+    parts = []
+    if own.keys:
+        keys = _per_check(key_value_counts(models, [(model, c) for c in own.keys]), [(model, c) for c in own.keys])
+        parts.append(keys.select("model", "column_name", F.lit("unique").alias("check_name"), F.col("unique_failures").alias("failures")))
+        parts.append(keys.select("model", "column_name", F.lit("not_null").alias("check_name"), F.col("null_failures").alias("failures")))
+    if own.accepted:
+        parts.append(
+            spark.range(1).select(
+                F.lit(model).alias("model"),
+                F.lit("state").alias("column_name"),
+                F.lit("accepted_values").alias("check_name"),
+                check_accepted_values(models.get(model)).agg(F.count(F.lit(1))).scalar().alias("failures"),
+            )
+        )
+    if own.relationships:
+        parts.append(
+            check_relationships(models, own.relationships).select(
+                "model", "column_name", F.lit("relationships").alias("check_name"), "failures"
+            )
+        )
+    if not parts:
+        return None
+    report = reduce(DataFrame.unionByName, parts)
+    return report.withColumn("failures", F.col("failures").cast("long")).withColumn(
+        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import quality
-from repopulse.plans import activity, cards, history, loading, marts, staging
+from repopulse.plans import activity, cards, history, jobs, loading, marts, staging
 from repopulse.plans import runs as runs_plans
 from repopulse.session import new_work_dir
 from repopulse.sources import api
@@ -300,15 +300,15 @@ def resolve_fetch_attempts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_repos(spark: SparkSession, folder: str) -> DataFrame:
-    return api.extract_repos(_resolved(spark, folder), Tables(spark, folder).load_runs)
+    return api.extract_repos(_resolved(spark, folder), Tables(spark, folder).load_runs).drop("request_id")
 
 
 def extract_commits(spark: SparkSession, folder: str) -> DataFrame:
-    return api.extract_commits(_resolved(spark, folder), Tables(spark, folder).load_runs)
+    return api.extract_commits(_resolved(spark, folder), Tables(spark, folder).load_runs).drop("request_id")
 
 
 def extract_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return api.extract_issues(_resolved(spark, folder))
+    return api.extract_issues(_resolved(spark, folder)).drop("request_id")
 
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,3 +326,30 @@ def run_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
     return runs_plans.fetch_retry_summary(_resolved(spark, folder))
+
+
+# --- end-to-end jobs --------------------------------------------------------------------
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and check the models; the row counts are returned even when a check fails.
+
+    The job itself raises after writing its report (see
+    :func:`repopulse.plans.jobs.build_marts`); as a query it reports the
+    counts and leaves the failures to the written report.
+    """
+    t = Tables(spark, folder)
+    try:
+        return jobs.build_marts(spark, t.raw_repos, t.raw_commits, t.raw_issues, new_work_dir(spark, "build_marts"))
+    except quality.QualityCheckFailed as exc:
+        return exc.result
+
+
+def daily_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the scheduled load over every landed run; per-run counts even when a check fails."""
+    t = Tables(spark, folder)
+    stored = {e.raw: t.read(e.raw) for e in loading.ENTITIES}
+    try:
+        return jobs.daily_load_run(spark, t.load_runs, t.api_responses, stored, new_work_dir(spark, "daily_load"))
+    except quality.QualityCheckFailed as exc:
+        return exc.result
