@@ -16,6 +16,7 @@ from repopulse.plans import runs as runs_plans
 from repopulse.session import new_work_dir
 from repopulse.sources import api
 from repopulse.sources.tables import Tables, table_path
+from repopulse.streaming import changelog, incremental, monitors
 
 
 def models(spark: SparkSession, folder: str) -> marts.Models:
@@ -353,3 +354,50 @@ def daily_load_run(spark: SparkSession, folder: str) -> DataFrame:
         return jobs.daily_load_run(spark, t.load_runs, t.api_responses, stored, new_work_dir(spark, "daily_load"))
     except quality.QualityCheckFailed as exc:
         return exc.result
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+
+def _landed(folder: str, table: str) -> str:
+    """The fetch table of ``folder`` as a streaming source path."""
+    return f"{folder.rstrip('/')}/{table}.parquet*"
+
+
+def _monitor(spark: SparkSession, folder: str, job, **context) -> DataFrame:
+    sources = {t: _landed(folder, t) for t in job.inputs}
+    return changelog.run_to_end(spark, job, sources, new_work_dir(spark, job.name), **context)
+
+
+def stream_commit_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return _monitor(spark, folder, monitors.COMMIT_VELOCITY)
+
+
+def stream_issue_closure(spark: SparkSession, folder: str) -> DataFrame:
+    return _monitor(spark, folder, monitors.ISSUE_CLOSURE)
+
+
+def stream_dedup_commits(spark: SparkSession, folder: str) -> DataFrame:
+    return _monitor(spark, folder, monitors.DEDUP_COMMITS)
+
+
+def stream_hourly_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _monitor(spark, folder, monitors.HOURLY_INGEST)
+
+
+def stream_freshness_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    stored = {raw: t.read(raw) for raw in ("raw_repos", "raw_commits", "raw_issues")}
+    return _monitor(spark, folder, monitors.FRESHNESS_MONITOR, stored=stored)
+
+
+def stream_star_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return _monitor(spark, folder, monitors.STAR_CHANGES, raw_repos=Tables(spark, folder).raw_repos)
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the fetch tables into the raw tables; table sizes and last run applied."""
+    t = Tables(spark, folder)
+    stored = {e.raw: t.read(e.raw) for e in loading.ENTITIES}
+    sources = {e.fetches: _landed(folder, e.fetches) for e in loading.ENTITIES}
+    return incremental.run_to_end(spark, stored, sources, new_work_dir(spark, "incremental_load"))

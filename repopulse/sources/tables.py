@@ -51,6 +51,18 @@ RAW_ISSUES = T.StructType(
 
 RAW_LAYOUTS = {"raw_repos": RAW_REPOS, "raw_commits": RAW_COMMITS, "raw_issues": RAW_ISSUES}
 
+
+def _fetch_layout(raw: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField("run_id", T.LongType()), T.StructField("batch_pos", T.LongType()), *raw.fields])
+
+
+# Fetch tables: the raw layout preceded by the arrival order of the row.
+FETCH_LAYOUTS = {
+    "repo_fetches": _fetch_layout(RAW_REPOS),
+    "commit_fetches": _fetch_layout(RAW_COMMITS),
+    "issue_fetches": _fetch_layout(RAW_ISSUES),
+}
+
 # Key column of each raw table and the fetch table that feeds it.
 RAW_KEYS = {"raw_repos": "id", "raw_commits": "sha", "raw_issues": "id"}
 FETCH_OF = {"raw_repos": "repo_fetches", "raw_commits": "commit_fetches", "raw_issues": "issue_fetches"}
