@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.operators import quality
+from repopulse.operators import approx, graph, quality
 from repopulse.plans import activity, cards, history, jobs, loading, marts, staging
 from repopulse.plans import runs as runs_plans
 from repopulse.session import new_work_dir
@@ -401,3 +401,40 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     stored = {e.raw: t.read(e.raw) for e in loading.ENTITIES}
     sources = {e.fetches: _landed(folder, e.fetches) for e in loading.ENTITIES}
     return incremental.run_to_end(spark, stored, sources, new_work_dir(spark, "incremental_load"))
+
+
+# --- approximate aggregates ----------------------------------------------------------------
+
+
+def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_authors(Tables(spark, folder).commit_fetches)
+
+
+def approx_close_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_close_time_quantiles(models(spark, folder).stg_issues)
+
+
+def approx_heavy_authors(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_heavy_authors(Tables(spark, folder).commit_fetches)
+
+
+def approx_distinct_commits_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_commits_per_run(Tables(spark, folder).commit_fetches)
+
+
+# --- repository graph ----------------------------------------------------------------------
+
+
+def repo_author_components(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return graph.connected_components(
+        graph.repo_nodes(t.raw_commits, t.commit_fetches), graph.author_repo_edges(t.raw_commits, t.commit_fetches)
+    )
+
+
+def repo_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    scores = graph.weighted_pagerank(
+        graph.repo_nodes(t.raw_commits, t.commit_fetches), graph.author_repo_edges(t.raw_commits, t.commit_fetches)
+    )
+    return graph.rank_by_score(scores)
