@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import approx, graph, quality
-from repopulse.plans import activity, cards, history, jobs, loading, marts, staging
+from repopulse.plans import activity, cards, history, jobs, learning, loading, marts, staging
 from repopulse.plans import runs as runs_plans
 from repopulse.session import new_work_dir
 from repopulse.sources import api
@@ -438,3 +438,19 @@ def repo_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
         graph.repo_nodes(t.raw_commits, t.commit_fetches), graph.author_repo_edges(t.raw_commits, t.commit_fetches)
     )
     return graph.rank_by_score(scores)
+
+
+# --- learned analyses -----------------------------------------------------------------------
+
+
+def issue_close_probability(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.issue_close_probability(Tables(spark, folder).raw_issues)
+
+
+def commit_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.commit_volume_forecast(Tables(spark, folder).raw_commits)
+
+
+def issue_title_topics(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return learning.issue_title_topics(t.raw_issues, t.issue_fetches)
