@@ -18,10 +18,11 @@ stay small and a lost executor costs at most those rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.functions import columns as C
+from repopulse.operators.ranking import global_rank
 from repopulse.session import cut_lineage, shared_root
 
 DAMPING = 0.85
@@ -127,23 +128,3 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
 def rank_by_score(scores: DataFrame) -> DataFrame:
     """Rank 1 for the highest score, ties by name; a range-partitioned sort, not one task."""
     return global_rank(scores, [F.col("score").desc(), F.col("repo_name").asc()], "rank")
-
-
-def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
-    """Number all rows 1..n in ``order`` without moving them to a single partition.
-
-    Rows are range-partitioned and sorted, and the partitioning is
-    materialised so partition numbers are stable.  Each partition numbers
-    its rows; a table with one count per partition gives its offset.
-    """
-    sorted_parts = cut_lineage(
-        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
-    )
-    counts = sorted_parts.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
-    ).fillna(0, ["_off"])
-    local = sorted_parts.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    # one row per partition of the sorted data
-    ranked = local.join(F.broadcast(offsets), "_pid")
-    return ranked.select(*df.columns, (F.col("_off") + F.col("_local")).cast("long").alias(name))

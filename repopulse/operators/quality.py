@@ -87,10 +87,14 @@ def _per_check(counts: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFram
 
 
 def check_not_null(models: Models, checks: Sequence[tuple[str, str]] = KEY_CHECKS) -> DataFrame:
-    """Null rows per checked column, one row per check."""
-    return _per_check(key_value_counts(models, checks), checks).select(
-        "model", "column_name", F.col("null_failures").alias("failures")
-    )
+    """Null rows per checked column, one row per check (a count per model, no shuffle of keys)."""
+    parts = [
+        models.get(m).agg(F.count_if(F.col(c).isNull()).alias("failures")).select(
+            F.lit(m).alias("model"), F.lit(c).alias("column_name"), "failures"
+        )
+        for m, c in checks
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_accepted_values(stg_issues: DataFrame, accepted: Sequence[str] = ACCEPTED_STATES) -> DataFrame:
@@ -103,11 +107,15 @@ def check_accepted_values(stg_issues: DataFrame, accepted: Sequence[str] = ACCEP
 
 
 def _missing_parent_count(models: Models, child: str, column: str, parent: str, parent_column: str) -> Column:
-    keys = models.get(child).select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
+    """Child rows whose key has no parent; keys are counted per value before the anti join."""
+    keys = (
+        models.get(child).select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
+        .groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    )
     parents = models.get(parent).select(F.col(parent_column).alias("_k")).distinct()
     if parent == "dim_dates":
         parents = F.broadcast(parents)  # one row per observed calendar day
-    return keys.join(parents, "_k", "left_anti").agg(F.count(F.lit(1))).scalar()
+    return keys.join(parents, "_k", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long")).scalar()
 
 
 def check_relationships(models: Models, relationships=RELATIONSHIPS) -> DataFrame:

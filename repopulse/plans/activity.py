@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions import columns as C
 from repopulse.operators.ordering import ranked
+from repopulse.operators.ranking import exact_percentiles, join_on
 
 
 def _day_spine(bounds: DataFrame, start: str = "start", end: str = "end", name: str = "date_day") -> DataFrame:
@@ -85,16 +86,24 @@ def top_authors_per_repo(raw_commits: DataFrame, k: int = 3) -> DataFrame:
 
 
 def issue_close_time_stats(stg_issues: DataFrame) -> DataFrame:
-    """Count, mean, exact median and 90th percentile, least and greatest days to close."""
+    """Count, mean, exact median and 90th percentile, least and greatest days to close.
+
+    The percentiles are exact and computed with a range-partitioned rank
+    (:func:`exact_percentiles`), so a repository holding most of the issues
+    is spread over many tasks instead of being sorted by one.
+    """
     closed = stg_issues.where(F.col("days_to_close").isNotNull())
-    return closed.groupBy("repo_name").agg(
+    simple = closed.groupBy("repo_name").agg(
         F.count(F.lit(1)).alias("closed_count"),
         F.avg("days_to_close").alias("mean_days"),
-        F.percentile("days_to_close", 0.5).alias("median_days"),
-        F.percentile("days_to_close", 0.9).alias("p90_days"),
         F.min("days_to_close").alias("min_days"),
         F.max("days_to_close").alias("max_days"),
     )
+    pct = exact_percentiles(closed, ["repo_name"], "days_to_close", [0.5, 0.9])
+    return join_on(simple, pct, ["repo_name"]).select(
+        "repo_name", "closed_count", "mean_days",
+        F.col("p_0").alias("median_days"), F.col("p_1").alias("p90_days"), "min_days", "max_days",
+    )
 
 
 def open_issue_backlog_daily(raw_issues: DataFrame) -> DataFrame:

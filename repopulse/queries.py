@@ -67,15 +67,18 @@ def top_raw_repos(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def commit_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.commit_velocity(models(spark, folder).fact_commits)
+    m = models(spark, folder)
+    return cards.commit_velocity_from_staging(m.stg_commits, m.dim_repositories)
 
 
 def issue_closure(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.issue_closure(models(spark, folder).fact_issues)
+    m = models(spark, folder)
+    return cards.issue_closure_from_staging(m.stg_issues, m.dim_repositories)
 
 
 def top_issue_closure(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.top_issue_closure(models(spark, folder).fact_issues)
+    m = models(spark, folder)
+    return cards.top_issue_closure_from_staging(m.stg_issues, m.dim_repositories)
 
 
 def raw_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +88,7 @@ def raw_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def commits_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return cards.commits_by_weekday(m.fact_commits, m.dim_repositories, m.dim_dates)
+    return cards.commits_by_weekday_from_staging(m.stg_commits, m.dim_repositories)
 
 
 # --- data quality ---------------------------------------------------------------
