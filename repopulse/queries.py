@@ -457,3 +457,14 @@ def commit_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def issue_title_topics(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return learning.issue_title_topics(t.raw_issues, t.issue_fetches)
+
+
+def available() -> list[str]:
+    """Names of all queries of this module."""
+    import inspect
+
+    return sorted(
+        n for n, f in globals().items()
+        if not n.startswith("_") and inspect.isfunction(f) and f.__module__ == __name__
+        and list(inspect.signature(f).parameters) == ["spark", "folder"] and n != "models"
+    )
