@@ -244,3 +244,51 @@ def state_flag_mismatch(raw_issues: DataFrame) -> DataFrame:
     closed = F.col("closed_at").isNotNull()
     bad = ((F.col("state") == "closed") & ~closed) | ((F.col("state") == "open") & closed)
     return raw_issues.where(bad).select("id", "repo_name", "state", "closed_at", closed.alias("is_closed"))
+
+
+def repo_bus_factor(raw_commits: DataFrame, share: float = 0.5) -> DataFrame:
+    """Fewest named authors whose commits make up ``share`` of a repository name's commits.
+
+    Authors are taken by commit count, most first (ties by name), and the
+    running share of the repository's named commits decides the cut.  A
+    low number means the repository depends on very few people.  The
+    window holds one row per (repository, author), never the commits.
+    """
+    named = raw_commits.where(F.col("author_name").isNotNull() & (F.col("author_name") != F.lit(C.UNKNOWN_AUTHOR)))
+    per_author = named.groupBy("repo_name", "author_name").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("repo_name").orderBy(F.col("n").desc(), F.col("author_name").asc())
+    total = F.sum("n").over(Window.partitionBy("repo_name"))
+    running = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked_authors = per_author.select(
+        "repo_name", "author_name", "n", total.alias("total"), running.alias("running"), F.row_number().over(w).alias("pos")
+    )
+    return ranked_authors.groupBy("repo_name").agg(
+        F.max("total").cast("long").alias("commits"),
+        F.count(F.lit(1)).alias("authors"),
+        F.min(F.when(F.col("running") >= F.lit(share) * F.col("total"), F.col("pos"))).cast("int").alias("bus_factor"),
+        F.max(F.when(F.col("pos") == 1, F.col("author_name"))).alias("top_author"),
+        (F.max(F.when(F.col("pos") == 1, F.col("n"))) / F.max("total")).alias("top_author_share"),
+    )
+
+
+def author_retention(raw_commits: DataFrame) -> DataFrame:
+    """Per month: named authors active, how many of them commit again the next month, and the rate.
+
+    Distinct (author, month) pairs are joined to themselves shifted by one
+    month, so the join sees one row per author and month.
+    """
+    active = (
+        raw_commits.where(
+            F.col("committed_at").isNotNull() & F.col("author_name").isNotNull() & (F.col("author_name") != F.lit(C.UNKNOWN_AUTHOR))
+        )
+        .select("author_name", C.month_start("committed_at").alias("month_start"))
+        .distinct()
+    )
+    nxt = active.select("author_name", F.add_months("month_start", -1).alias("month_start"), F.lit(1).alias("_again"))
+    joined = active.join(nxt, ["author_name", "month_start"], "left")
+    return (
+        joined.groupBy("month_start")
+        .agg(F.count(F.lit(1)).alias("active_authors"), F.count("_again").alias("retained_authors"))
+        .withColumn("retention_rate", F.col("retained_authors") / F.col("active_authors"))
+        .orderBy("month_start")
+    )

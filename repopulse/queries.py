@@ -459,6 +459,14 @@ def issue_title_topics(spark: SparkSession, folder: str) -> DataFrame:
     return learning.issue_title_topics(t.raw_issues, t.issue_fetches)
 
 
+def repo_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.repo_bus_factor(Tables(spark, folder).raw_commits)
+
+
+def author_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.author_retention(Tables(spark, folder).raw_commits)
+
+
 def available() -> list[str]:
     """Names of all queries of this module."""
     import inspect
