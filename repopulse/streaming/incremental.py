@@ -54,20 +54,28 @@ def initial_state(e: Entity, stored: DataFrame) -> DataFrame:
 
 
 def merge_batch(e: Entity, state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold one micro-batch of fetch rows into the state, order-insensitively."""
+    """Fold one micro-batch of fetch rows into the state, order-insensitively.
+
+    The reduced batch (one row per key) is left-joined to the state, so
+    adaptive execution can broadcast it instead of shuffling the state;
+    keys the state lacks are added through an anti join on the key column.
+    """
     values = {c: F.col(c) for c in e.layout}
     reduced = batch.groupBy(e.key).agg(
         F.min(_pos(1, F.col("run_id"), F.col("batch_pos"), _frozen(e), values)).alias("_bf"),
         F.max(_pos(1, F.col("run_id"), F.col("batch_pos"), list(e.mutable), values)).alias("_bl"),
         F.max("run_id").alias("_bmax"),
     )
-    joined = state.join(reduced, e.key, "full")
-    return joined.select(
+    kept = state.join(reduced, e.key, "left").select(
         e.key,
         F.least("_first", "_bf").alias("_first"),
         F.greatest("_last", "_bl").alias("_last"),
         F.greatest("_max_run", "_bmax").alias("_max_run"),
     )
+    fresh = reduced.join(state.select(e.key), e.key, "left_anti").select(
+        e.key, F.col("_bf").alias("_first"), F.col("_bl").alias("_last"), F.col("_bmax").alias("_max_run")
+    )
+    return kept.unionByName(fresh)
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
