@@ -75,3 +75,9 @@ def test_daily_load_resumes_with_new_runs_only(spark, sf01, workdir):
     a = spark.read.parquet(f"{workdir}/state/{tables(workdir)}/raw_issues.parquet")
     b = spark.read.parquet(f"{other}/state/{tables(other)}/raw_issues.parquet")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_daily_load_counts_match_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(Q.daily_load_run(spark, folder), folder, reference_sql("daily_load_run"), ordered=True)
