@@ -58,6 +58,12 @@ def _changelog_writer(out: str):
     return write
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+# State grows with every key and position seen (nothing expires without a watermark),
+# so the state lives in RocksDB rather than in executor memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start(
     spark: SparkSession,
     job: KeyedStream,
@@ -65,8 +71,14 @@ def start(
     out: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    state_store: str | None = ROCKSDB_PROVIDER,
 ) -> StreamingQuery:
-    """Start ``job`` over the landing paths in ``sources`` (one per input table)."""
+    """Start ``job`` over the landing paths in ``sources`` (one per input table).
+
+    The query is started with ``state_store`` as its state store provider
+    (a query keeps the provider it was first started with); the session's
+    own setting is restored right after the start.
+    """
     streams = {t: read_fetch_stream(spark, sources[t], t, max_files_per_trigger) for t in job.inputs}
     agg = job.build(streams)
     files.write_text(spark, f"{out}/_schema.json", agg.schema.json())
@@ -77,7 +89,17 @@ def start(
         .queryName(f"{job.name}_{abs(hash(out)) % 10**8}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if not state_store:
+        return writer.start()
+    previous = spark.conf.get(STATE_STORE_KEY, None)
+    spark.conf.set(STATE_STORE_KEY, state_store)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, previous)
 
 
 def current_state(spark: SparkSession, job: KeyedStream, out: str) -> DataFrame:

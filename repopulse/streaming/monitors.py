@@ -138,6 +138,7 @@ def _freshness_finish(spark: SparkSession, state: DataFrame, stored: dict[str, D
         DataFrame.unionByName,
         [stored[raw].agg(F.max("fetched_at").alias("stored_latest")).select(F.lit(e).alias("entity"), "stored_latest") for e, raw in ENTITY_RAW.items()],
     )
+    # three rows, one per entity
     daily = spine.join(state.withColumnRenamed("day", "date_day"), ["date_day", "entity"], "left").join(
         F.broadcast(kept), "entity", "left"
     )
