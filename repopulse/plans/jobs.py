@@ -172,7 +172,10 @@ def daily_load_run(
     last = max(landed) if landed else None
     if last is not None:
         started = load_runs.where(F.col("run_id") == last).select("started_at").first()
-        as_of = (started["started_at"] if started else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) + FRESHNESS_DELAY
+        if started is None:
+            # a run missing from load_runs: its last request stands in for its start
+            started = api_responses.where(F.col("run_id") == last).agg(F.max("requested_at").alias("started_at")).first()
+        as_of = started["started_at"] + FRESHNESS_DELAY
         quality.source_freshness(current, as_of=as_of).write.mode("overwrite").parquet(f"{out_folder}/freshness")
     try:
         build_marts(spark, current["raw_repos"], current["raw_commits"], current["raw_issues"], f"{out_folder}/marts", fail=fail)
