@@ -176,3 +176,76 @@ def issue_title_topics(raw_issues: DataFrame, issue_fetches: DataFrame, k: int =
     labels = spark.createDataFrame(terms, "topic int, topic_terms string")
     out = model.transform(titles).select(F.col("id").alias("issue_id"), "title", F.col("topic").cast("int"))
     return out.join(F.broadcast(labels), "topic").select("issue_id", "title", "topic", "topic_terms")
+
+
+REPO_FORECAST_SCHEMA = (
+    "repo_name string, date_day date, day_of_week int, forecast_commits double, lower_commits double, upper_commits double"
+)
+
+
+def _fit_repo(history_days: int, days: int):
+    """Least squares per repository: trend plus one level per weekday, 95% band from the residuals."""
+    import numpy as np
+    import pandas as pd
+
+    def design(t: np.ndarray, dow: np.ndarray) -> np.ndarray:
+        x = np.zeros((len(t), 8))
+        x[:, 0] = t
+        x[np.arange(len(t)), 1 + dow] = 1.0
+        return x
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        t = pdf["t"].to_numpy(dtype=float)
+        dow = pdf["dow"].to_numpy(dtype=int)
+        y = pdf["commits"].to_numpy(dtype=float)
+        x = design(t, dow)
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        resid = y - x @ beta
+        sigma = float(np.sqrt(np.mean(resid ** 2))) if len(y) else 0.0
+        last = pd.Timestamp(pdf["last_day"].iloc[0])
+        future = [last + pd.Timedelta(days=i) for i in range(1, days + 1)]
+        ft = np.array([(d - last).days + history_days - 1 for d in future], dtype=float)
+        fdow = np.array([(d.dayofweek + 1) % 7 for d in future], dtype=int)
+        pred = design(ft, fdow) @ beta
+        return pd.DataFrame(
+            {
+                "repo_name": pdf["repo_name"].iloc[0],
+                "date_day": [d.date() for d in future],
+                "day_of_week": fdow.astype("int32"),
+                "forecast_commits": np.maximum(pred, 0.0),
+                "lower_commits": np.maximum(pred - 1.96 * sigma, 0.0),
+                "upper_commits": np.maximum(pred + 1.96 * sigma, 0.0),
+            }
+        )
+
+    return fit
+
+
+def repo_commit_forecast(raw_commits: DataFrame, days: int = FORECAST_DAYS, history_days: int = HISTORY_DAYS) -> DataFrame:
+    """Daily commits per repository name for ``days`` days after the last commit date.
+
+    Commits are first counted per (name, day) with built-in aggregates and
+    spread over every day of the last ``history_days`` days, so each name's
+    group holds at most ``history_days`` rows however busy the repository
+    is; one least-squares fit per name then runs in ``applyInPandas``
+    (built-in aggregates cannot solve a small linear system per group).
+    Names without commits in that window get no forecast.
+    """
+    dated = raw_commits.where(F.col("committed_at").isNotNull() & F.col("repo_name").isNotNull())
+    last = dated.agg(F.max(C.utc_date("committed_at"))).scalar()
+    start = F.date_sub(last, history_days - 1)
+    recent = dated.select("repo_name", C.utc_date("committed_at").alias("date_day")).where(F.col("date_day") >= start)
+    per_day = recent.groupBy("repo_name", "date_day").agg(F.count(F.lit(1)).alias("commits"))
+    names = per_day.select("repo_name").distinct()
+    window_days = names.select(
+        "repo_name", F.explode(F.sequence(start, last, F.expr("INTERVAL 1 DAY"))).alias("date_day")
+    )
+    filled = window_days.join(per_day, ["repo_name", "date_day"], "left").na.fill(0, ["commits"])
+    prepared = filled.select(
+        "repo_name",
+        F.datediff("date_day", start).cast("int").alias("t"),
+        C.day_of_week("date_day").alias("dow"),
+        F.col("commits").cast("double").alias("commits"),
+        last.alias("last_day"),
+    )
+    return prepared.groupBy("repo_name").applyInPandas(_fit_repo(history_days, days), REPO_FORECAST_SCHEMA)

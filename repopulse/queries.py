@@ -467,6 +467,10 @@ def author_retention(spark: SparkSession, folder: str) -> DataFrame:
     return activity.author_retention(Tables(spark, folder).raw_commits)
 
 
+
+def repo_commit_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.repo_commit_forecast(Tables(spark, folder).raw_commits)
+
 def available() -> list[str]:
     """Names of all queries of this module."""
     import inspect

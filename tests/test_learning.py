@@ -73,3 +73,34 @@ def test_topics_label_every_titled_issue_once(spark, request, which):
     assert out.select("topic").distinct().count() <= learning.TOPICS
     same = out.groupBy("title").agg(F.countDistinct("topic").alias("n")).where("n > 1").count()
     assert same == 0
+
+
+def test_repo_forecast_on_clean_weekly_series_with_a_hot_repository(spark):
+    start = dt.datetime(2024, 1, 1)
+    # made-up history: repository "hot" gets 10 commits on weekdays and 2 on weekends, "cold" 1 a day
+    rows = []
+    for d in range(16 * 7):
+        day = start + dt.timedelta(days=d)
+        n = 2 if day.weekday() >= 5 else 10
+        rows += [(f"h{d}-{i}", "hot", day + dt.timedelta(hours=1)) for i in range(n)]
+        rows.append((f"c{d}", "cold", day + dt.timedelta(hours=2)))
+    rows.append(("x", None, start))  # a commit without a repository name is ignored
+    raw = spark.createDataFrame(rows, "sha string, repo_name string, committed_at timestamp")
+    out = learning.repo_commit_forecast(raw).collect()
+    assert len(out) == 28
+    last = start + dt.timedelta(days=16 * 7 - 1)
+    for r in out:
+        assert last.date() < r["date_day"] <= (last + dt.timedelta(days=14)).date()
+        want = 1 if r["repo_name"] == "cold" else (2 if r["date_day"].weekday() >= 5 else 10)
+        assert abs(r["forecast_commits"] - want) < 1e-6
+        assert r["day_of_week"] == (r["date_day"].weekday() + 1) % 7
+
+
+def test_repo_forecasts_cover_recent_repositories(spark, sf01):
+    raw = Tables(spark, sf01).raw_commits
+    out = learning.repo_commit_forecast(raw)
+    last = raw.agg(F.max(F.to_date("committed_at"))).first()[0]
+    recent = raw.where(F.to_date("committed_at") > F.date_sub(F.lit(last), 84)).where(F.col("repo_name").isNotNull())
+    assert out.select("repo_name").distinct().count() == recent.select("repo_name").distinct().count()
+    assert out.groupBy("repo_name").count().where("count != 14").count() == 0
+    assert out.where("lower_commits > forecast_commits or forecast_commits > upper_commits").count() == 0
