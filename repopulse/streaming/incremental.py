@@ -9,14 +9,16 @@ larger last position per key, which is associative and commutative: rows
 of an earlier run that land late still win the frozen columns, and the
 final tables equal a single merge of all fetch rows in order.
 
-A micro-batch writes its state version to ``state/v=<batch id>`` from the
-newest committed version before it, then commits by writing a marker.  A
-replayed batch therefore recomputes the same version and changes nothing,
-and a restart continues from the checkpointed offsets.
+The state is split into hash buckets of the key.  A micro-batch rewrites
+only the buckets its keys fall in, into ``state/v=<batch id>``, and commits
+by writing a manifest that names, for every bucket, the version holding it.
+A replayed batch recomputes the same buckets from the manifest before it
+and changes nothing, and a restart continues from the checkpointed offsets.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,6 @@ from repopulse.plans.loading import ENTITIES, Entity
 from repopulse.sources import files
 from repopulse.streaming.changelog import read_fetch_stream
 
-COMMITTED = "_committed"
 
 
 def _pos(src: int, run_id, batch_pos, cols, values) -> F.Column:
@@ -78,28 +79,78 @@ def merge_batch(e: Entity, state: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+BUCKETS = 64
+MANIFEST = "_manifest.json"
+
+
+def _bucket(key: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
+
+
+def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for d in files.list_dirs(spark, root):
-        if d.startswith("v=") and files.exists(spark, f"{root}/{d}/{COMMITTED}"):
+        if d.startswith("v=") and files.exists(spark, f"{root}/{d}/{MANIFEST}"):
             out.append(int(d[2:]))
     return sorted(out)
 
 
+def _manifest(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str] | None:
+    """Bucket -> folder of its newest version, from the newest committed version before ``before``."""
+    versions = [v for v in _committed_versions(spark, root) if before is None or v < before]
+    if not versions:
+        return None
+    return {int(b): path for b, path in json.loads(files.read_text(spark, f"{root}/v={versions[-1]}/{MANIFEST}")).items()}
+
+
+def _read_buckets(spark: SparkSession, manifest: dict[int, str], buckets) -> DataFrame | None:
+    paths = sorted({f"{manifest[b]}/bucket={b}" for b in buckets if b in manifest})
+    return spark.read.parquet(*paths) if paths else None
+
+
+def _initial_manifest(spark: SparkSession, e: Entity, root: str, stored: DataFrame) -> dict[int, str]:
+    """Write the stored table, bucketed, as the base version (idempotent)."""
+    base = f"{root}/base"
+    if not files.exists(spark, f"{base}/{MANIFEST}"):
+        initial_state(e, stored).withColumn("bucket", _bucket(e.key)).write.mode("overwrite").partitionBy("bucket").parquet(base)
+        present = [int(d.split("=")[1]) for d in files.list_dirs(spark, base) if d.startswith("bucket=")]
+        files.write_text(spark, f"{base}/{MANIFEST}", json.dumps({str(b): base for b in present}))
+    return {int(b): p for b, p in json.loads(files.read_text(spark, f"{base}/{MANIFEST}")).items()}
+
+
 def latest_state(spark: SparkSession, e: Entity, out: str, stored: DataFrame, before: int | None = None) -> DataFrame:
+    """The merged state: every bucket read from the version that last rewrote it."""
     root = f"{out}/{e.name}/state"
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    if not versions:
+    manifest = _manifest(spark, root, before)
+    if manifest is None:
         return initial_state(e, stored)
-    return spark.read.parquet(f"{root}/v={versions[-1]}")
+    state = _read_buckets(spark, manifest, manifest.keys())
+    if state is None:
+        return initial_state(e, stored).limit(0)
+    return state.select(e.key, "_first", "_last", "_max_run")
 
 
 def _batch_writer(spark: SparkSession, e: Entity, out: str, stored: DataFrame):
+    """Merge a micro-batch into the buckets its keys fall in; other buckets are left untouched."""
+    root = f"{out}/{e.name}/state"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        state = latest_state(spark, e, out, stored, before=batch_id)
-        path = f"{out}/{e.name}/state/v={batch_id}"
-        merge_batch(e, state, batch).write.mode("overwrite").parquet(path)
-        files.write_text(spark, f"{path}/{COMMITTED}", str(batch_id))
+        manifest = _manifest(spark, root, before=batch_id) or _initial_manifest(spark, e, root, stored)
+        keyed = batch.withColumn("bucket", _bucket(e.key))
+        # at most BUCKETS values
+        touched = sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
+        path = f"{root}/v={batch_id}"
+        if touched:
+            current = _read_buckets(spark, manifest, touched)
+            if current is None:
+                current = initial_state(e, stored).limit(0)
+            else:
+                current = current.select(e.key, "_first", "_last", "_max_run")
+            merged = merge_batch(e, current, keyed.drop("bucket"))
+            merged.withColumn("bucket", _bucket(e.key)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+            written = {int(d.split("=")[1]) for d in files.list_dirs(spark, path) if d.startswith("bucket=")}
+            manifest = {**manifest, **{b: path for b in written}}
+        files.write_text(spark, f"{path}/{MANIFEST}", json.dumps({str(b): p for b, p in manifest.items()}))
 
     return write
 

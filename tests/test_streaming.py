@@ -91,4 +91,19 @@ def test_incremental_replayed_batch_changes_nothing(spark, sf01, workdir):
     write(t.issue_fetches, 1)
     after = incremental.table(spark, e, out, t.raw_issues).collect()
     assert sorted(before) == sorted(after)
-    assert os.path.exists(f"{out}/issues/state/v=1/_committed")
+    assert os.path.exists(f"{out}/issues/state/v=1/_manifest.json")
+
+
+def test_incremental_batch_rewrites_only_its_buckets(spark, sf01, workdir):
+    t = Tables(spark, sf01)
+    e = loading.ISSUES
+    out = f"{workdir}/out"
+    write = incremental._batch_writer(spark, e, out, t.raw_issues)
+    write(t.issue_fetches.where(F.col("run_id") < 202602010000), 0)
+    one = t.issue_fetches.limit(1)
+    write(one, 1)
+    buckets = [d for d in os.listdir(f"{out}/issues/state/v=1") if d.startswith("bucket=")]
+    assert len(buckets) == 1
+    got = incremental.table(spark, e, out, t.raw_issues)
+    want = loading.merged(e, t.raw_issues, t.issue_fetches.where(F.col("run_id") < 202602010000).unionByName(one))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
