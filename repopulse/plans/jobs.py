@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +36,31 @@ REPORT_SCHEMA = "model string, column_name string, check_name string, failures b
 FRESHNESS_DELAY = dt.timedelta(hours=1)
 
 
-@dataclass
-class MartBuild:
-    counts: DataFrame
-    report: DataFrame
-    failed: bool
+FACT_MARTS = ("fact_commits", "fact_issues")
+# Folder-level partition column of the fact marts: the first day of the event's month.
+PARTITION_COLUMN = "date_month"
+
+
+def write_mart(df: DataFrame, name: str, path: str) -> None:
+    """Replace one mart.  Facts are partitioned by event month and sorted by name within files.
+
+    Month partitions let date-bounded readers skip whole folders (daily ones
+    would be tiny); range partitioning on (month, name) spreads a busy month
+    over many tasks and leaves files sorted, so Parquet row-group statistics
+    also skip on repository name.
+    """
+    if name not in FACT_MARTS:
+        df.write.mode("overwrite").parquet(path)
+        return
+    month = F.trunc(F.col("date_day"), "month")
+    (
+        df.withColumn(PARTITION_COLUMN, month)
+        .repartitionByRange(PARTITION_COLUMN, "repo_name")
+        .sortWithinPartitions(PARTITION_COLUMN, "repo_name")
+        .write.mode("overwrite")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
 
 
 def build_marts(spark: SparkSession, raw_repos: DataFrame, raw_commits: DataFrame, raw_issues: DataFrame, out_folder: str, fail: bool = True) -> DataFrame:
@@ -63,8 +82,8 @@ def build_marts(spark: SparkSession, raw_repos: DataFrame, raw_commits: DataFram
             df.createOrReplaceTempView(name)
         elif not blocked:
             path = f"{out_folder}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            models.__dict__[name] = spark.read.parquet(path)
+            write_mart(df, name, path)
+            models.__dict__[name] = spark.read.parquet(path).select(*df.columns)
         counts.append((name, models.get(name).count()))
         report = quality.model_report(models, name)
         if report is None:

@@ -57,7 +57,8 @@ def merged(entity: Entity, stored: DataFrame, batch: DataFrame, order=merge.DEFA
 def merge_and_write(spark: SparkSession, entity: Entity, stored: DataFrame, batch: DataFrame, out_path: str, order=merge.DEFAULT_ORDER) -> DataFrame:
     """Validate the batch, write the merged table to ``out_path`` and read it back."""
     merge.validate_keys(batch, entity.key, entity.fetches)
-    merged(entity, stored, batch, order).write.mode("errorifexists").parquet(out_path)
+    # sorted by key inside each file, so row-group statistics let key lookups skip data
+    merged(entity, stored, batch, order).sortWithinPartitions(entity.key).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

@@ -38,6 +38,11 @@ def test_build_marts_writes_all_marts_when_checks_pass(spark, sf01, workdir):
     jobs.build_marts(spark, t.raw_repos, t.raw_commits, t.raw_issues, workdir, fail=False)
     for mart in ("dim_repositories", "dim_dates", "fact_commits", "fact_issues"):
         assert os.path.exists(f"{workdir}/{mart}")
+    months = [d for d in os.listdir(f"{workdir}/fact_commits") if d.startswith("date_month=")]
+    assert len(months) > 12
+    facts = spark.read.parquet(f"{workdir}/fact_commits").drop("date_month")
+    again = Q.fact_commits(spark, sf01)
+    assert facts.exceptAll(again).count() == 0 and again.exceptAll(facts).count() == 0
     assert spark.table("stg_issues").count() == t.raw_issues.count()
 
 
