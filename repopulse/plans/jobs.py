@@ -201,3 +201,53 @@ def daily_load_run(
     except quality.QualityCheckFailed as exc:
         raise quality.QualityCheckFailed(str(exc), report=exc.report, result=counts) from exc
     return counts
+
+
+# --- live load: search, plan, fetch, land, then the daily load --------------------------
+
+
+def live_load(
+    spark: SparkSession,
+    run: dict,
+    transport_factory,
+    stored: dict[str, DataFrame],
+    landing: str,
+    out_folder: str,
+    partitions: int = 8,
+    sleep=None,
+    clock=None,
+) -> DataFrame:
+    """Fetch one run from the API, land its responses, and apply it with :func:`daily_load_run`.
+
+    ``run`` holds the load-run row (``run_id``, ``started_at``, ``language``,
+    ``num_repos``, ``max_commit_pages`` and the other ``load_runs`` columns).
+    Responses are landed under ``<landing>/run_id=<id>`` before they are used,
+    so a recomputed stage never fetches twice into the same result.
+    """
+    from repopulse.sources import fetch
+
+    kwargs = {k: v for k, v in {"sleep": sleep, "clock": clock}.items() if v is not None}
+    runs = spark.createDataFrame([run], LOAD_RUNS_SCHEMA)
+    search = runs.select(
+        "run_id", F.lit("search").alias("endpoint"), F.lit(None).cast("string").alias("owner"),
+        F.lit(None).cast("string").alias("repo"), "language", "num_repos", F.lit(None).cast("int").alias("max_pages"),
+    )
+    search_path = f"{landing}/run_id={run['run_id']}/search"
+    fetch.fetch_pages(search, transport_factory, 1, **kwargs).write.mode("overwrite").parquet(search_path)
+    landed_search = spark.read.parquet(search_path)
+    repos = api.extract_repos(api.resolve_attempts(landed_search), runs)
+    groups = api.plan_requests(repos, runs).select("run_id", "endpoint", "owner", "repo").distinct()
+    requests = groups.join(runs.select("run_id", F.col("max_commit_pages").alias("max_pages")), "run_id").select(
+        "run_id", "endpoint", "owner", "repo", F.lit(None).cast("string").alias("language"),
+        F.lit(None).cast("int").alias("num_repos"), "max_pages",
+    )
+    pages_path = f"{landing}/run_id={run['run_id']}/pages"
+    fetch.fetch_pages(requests, transport_factory, partitions, **kwargs).write.mode("overwrite").parquet(pages_path)
+    responses = spark.read.parquet(search_path).unionByName(spark.read.parquet(pages_path))
+    return daily_load_run(spark, runs, responses, stored, out_folder)
+
+
+LOAD_RUNS_SCHEMA = (
+    "run_id bigint, started_at timestamp, finished_at timestamp, status string, trigger string, "
+    "language string, num_repos int, max_commit_pages int, run_models boolean"
+)

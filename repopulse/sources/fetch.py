@@ -136,3 +136,49 @@ def fetch_pages(
     return spread.mapInPandas(run, ATTEMPT_SCHEMA).withColumn(
         "response_id", F.xxhash64("request_id", "attempt")
     )
+
+
+class HttpTransport:
+    """Plain HTTPS transport with a timeout; the token is read on the executor.
+
+    ``token_env`` names an environment variable of the executors holding
+    the API token, so the secret never travels in a closure, a column or a
+    plan.  Paths follow the host's REST layout: ``/search/repositories``,
+    ``/repos/<owner>/<repo>/commits`` and ``/repos/<owner>/<repo>/issues``.
+    """
+
+    def __init__(self, base_url: str, token_env: str | None = None, timeout: float = 30.0):
+        self.base_url = base_url.rstrip("/")
+        self.token_env = token_env
+        self.timeout = timeout
+
+    def request(self, endpoint: str, params: dict):
+        """The HTTP request for one page, with the token header when one is set."""
+        import os
+        import urllib.parse
+        import urllib.request
+
+        query = {k: v for k, v in params.items() if k not in ("owner", "repo")}
+        if endpoint == "search":
+            path = "/search/repositories"
+        else:
+            path = f"/repos/{urllib.parse.quote(params['owner'])}/{urllib.parse.quote(params['repo'])}/{endpoint}"
+        req = urllib.request.Request(f"{self.base_url}{path}?{urllib.parse.urlencode(query)}")
+        token = os.environ.get(self.token_env) if self.token_env else None
+        if token:
+            req.add_header("Authorization", f"token {token}")
+        return req
+
+    def __call__(self, endpoint: str, params: dict) -> tuple[int, str, dict]:
+        import urllib.error
+        import urllib.request
+
+        req = self.request(endpoint, params)
+        try:
+            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", "replace"), dict(resp.headers)
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", "replace"), dict(err.headers or {})
+        except (urllib.error.URLError, TimeoutError) as err:
+            # no response at all: reported like a server error, so the retry rules apply
+            return 599, str(err), {}
