@@ -12,12 +12,16 @@ edge list ``(author, repo)`` instead, whose size is linear in the data:
   ``sum over its authors a of (T_a - x_j)``, where ``x_i = s_i / W_i`` and
   ``T_a`` sums ``x_i`` over the repositories of ``a``.
 
-Every few rounds the state is checkpointed in the shared folder, so plans
-stay small and a lost executor costs at most those rounds.
+The edge list is partitioned once by repository and once by author and
+kept cached with that partitioning, so rounds never move edges, only
+per-author and per-repository partial results.  The per-round state is
+checkpointed in the shared folder, so plans stay small and a lost executor
+costs at most one round.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +32,6 @@ from repopulse.session import cut_lineage, shared_root
 DAMPING = 0.85
 TOLERANCE = 1e-12
 MAX_ROUNDS = 500
-CHECKPOINT_EVERY = 1
 
 
 def author_repo_edges(*commit_tables: DataFrame) -> DataFrame:
@@ -53,14 +56,38 @@ def repo_nodes(*commit_tables: DataFrame) -> DataFrame:
     return nodes.where(F.col("repo").isNotNull()).distinct()
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _held(df: DataFrame) -> DataFrame:
+    """Keep a hash-partitioned edge list in memory (spilling to disk) for all rounds.
+
+    Unlike a checkpoint, a cached plan keeps its partitioning, so every
+    round joins against it without moving the edges again; a lost block is
+    rebuilt from the short lineage of the edge list.
+    """
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    held.count()
+    return held
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every repository with the least repository name of its component."""
+    """Label every repository with the least repository name of its component.
+
+    The edge list is hash-partitioned once by repository and once by author
+    and checkpointed (which keeps the partitioning), and labels stay
+    partitioned by repository, so a round shuffles only the per-author and
+    per-repository minima, never the edges.
+    """
     shared_root(nodes.sparkSession)
-    edges = cut_lineage(edges)
+    parts = _partitions(nodes)
+    by_repo = _held(edges.repartition(parts, "repo"))
+    by_author = _held(edges.repartition(parts, "author"))
     labels = cut_lineage(nodes.select("repo", F.col("repo").alias("label")))
     for _ in range(MAX_ROUNDS):
-        via_author = edges.join(labels, "repo").groupBy("author").agg(F.min("label").alias("alabel"))
-        offered = edges.join(via_author, "author").groupBy("repo").agg(F.min("alabel").alias("offer"))
+        via_author = by_repo.join(labels, "repo").groupBy("author").agg(F.min("label").alias("alabel"))
+        offered = by_author.join(via_author, "author").groupBy("repo").agg(F.min("alabel").alias("offer"))
         new = labels.join(offered, "repo", "left").select(
             "repo", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
         )
@@ -69,6 +96,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = new.drop("_moved")
         if not moved:
             break
+    by_repo.unpersist()
+    by_author.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("repo").alias("repo_name"), F.col("label").alias("component"), "component_size"
@@ -80,27 +109,30 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
 
     A repository sharing no author with another spreads its score evenly
     over all nodes.  Iterates until the L1 change of the scores is below
-    ``tolerance``.
+    ``tolerance``.  As in :func:`connected_components`, the edges are
+    partitioned once by repository and once by author, and the scores stay
+    partitioned by repository, so rounds move only partial sums.
     """
     spark = nodes.sparkSession
     shared_root(spark)
-    edges = cut_lineage(edges)
+    parts = _partitions(nodes)
     n = nodes.count()
     if n == 0:
-        return spark.createDataFrame([], "repo_name string, score double, rank bigint")
+        return spark.createDataFrame([], "repo_name string, score double")
     degree = edges.groupBy("author").agg(F.count(F.lit(1)).alias("deg"))
-    edges = cut_lineage(edges.join(degree, "author"))
-    out_weight = edges.groupBy("repo").agg(
-        F.sum(F.col("deg") - 1).alias("W"), F.count(F.lit(1)).alias("authors")
-    )
+    weighted = edges.join(degree, "author")
+    by_repo = _held(weighted.select("repo", "author").repartition(parts, "repo"))
+    by_author = _held(weighted.select("author", "repo").repartition(parts, "author"))
+    out_weight = weighted.groupBy("repo").agg(F.sum(F.col("deg") - 1).alias("W"), F.count(F.lit(1)).alias("authors"))
     base = nodes.join(out_weight, "repo", "left").select(
         "repo", F.coalesce("W", F.lit(0)).cast("double").alias("W"), F.coalesce("authors", F.lit(0)).alias("authors")
     )
     scores = cut_lineage(base.withColumn("s", F.lit(1.0 / n)))
+    share = F.when(F.col("W") > 0, F.col("s") / F.col("W")).otherwise(F.lit(0.0))
     for _ in range(MAX_ROUNDS):
-        x = scores.select("repo", F.when(F.col("W") > 0, F.col("s") / F.col("W")).otherwise(F.lit(0.0)).alias("x"))
-        per_author = edges.join(x, "repo").groupBy("author").agg(F.sum("x").alias("T"))
-        gathered = edges.join(per_author, "author").groupBy("repo").agg(F.sum("T").alias("sumT"))
+        x = scores.select("repo", share.alias("x"))
+        per_author = by_repo.join(x, "repo").groupBy("author").agg(F.sum("x").alias("T"))
+        gathered = by_author.join(per_author, "author").groupBy("repo").agg(F.sum("T").alias("sumT"))
         dangling = scores.where(F.col("W") == 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
         new = scores.join(gathered, "repo", "left").select(
             "repo",
@@ -110,11 +142,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
             (
                 F.lit((1.0 - damping) / n)
                 + F.lit(damping)
-                * (
-                    F.coalesce(F.col("sumT"), F.lit(0.0))
-                    - F.col("authors") * F.when(F.col("W") > 0, F.col("s") / F.col("W")).otherwise(F.lit(0.0))
-                    + dangling / F.lit(float(n))
-                )
+                * (F.coalesce(F.col("sumT"), F.lit(0.0)) - F.col("authors") * share + dangling / F.lit(float(n)))
             ).alias("s_new"),
         )
         new = cut_lineage(new)
@@ -122,6 +150,8 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
         scores = new.select("repo", "W", "authors", F.col("s_new").alias("s"))
         if change < tolerance:
             break
+    by_repo.unpersist()
+    by_author.unpersist()
     return scores.select(F.col("repo").alias("repo_name"), F.col("s").alias("score"))
 
 
