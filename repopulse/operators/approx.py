@@ -44,11 +44,10 @@ def approx_heavy_authors(commit_fetches: DataFrame, share: float = HEAVY_SHARE)
     bound an estimate could be given.
     """
     rows = commit_fetches.select("run_id", "batch_pos", "author_name").dropDuplicates(["run_id", "batch_pos"])
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    per_author = rows.where(F.col("author_name").isNotNull()).groupBy("author_name").agg(
-        F.count(F.lit(1)).alias("rows_estimate")
-    )
-    return per_author.where(F.col("rows_estimate") >= F.lit(share) * total)
+    per_author = rows.groupBy("author_name").agg(F.count(F.lit(1)).alias("rows_estimate"))
+    # the total is summed from the same per-author counts, so the exchange is computed once
+    total = per_author.agg(F.sum("rows_estimate")).scalar()
+    return per_author.where(F.col("author_name").isNotNull() & (F.col("rows_estimate") >= F.lit(share) * total))
 
 
 def approx_distinct_commits_per_run(commit_fetches: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

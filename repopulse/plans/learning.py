@@ -53,7 +53,8 @@ def issue_close_probability(raw_issues: DataFrame, horizon_days: int = HORIZON_D
     model uses the title and the creation time only.
     """
     issues = raw_issues.where(F.col("created_at").isNotNull())
-    newest = issues.agg(F.max("created_at")).scalar()
+    # one value, fetched once so that the plan does not rescan the table for it
+    newest = F.lit(issues.agg(F.max("created_at")).first()[0]).cast("timestamp")
     age = C.days_between(F.col("created_at"), newest)
     data = issues.select(
         F.col("id").alias("issue_id"),
@@ -104,7 +105,7 @@ def commit_volume_forecast(raw_commits: DataFrame, days: int = FORECAST_DAYS, hi
     1.96 residual standard deviations.  Forecasts are never negative.
     """
     daily = daily_commit_counts(raw_commits)
-    last = daily.agg(F.max("date_day")).scalar()
+    last = daily.agg(F.max("date_day")).first()[0]
     start = F.date_sub(F.lit(last), history_days - 1)
     t = F.datediff(F.col("date_day"), start).cast("double")
     hist = daily.where(F.col("date_day") >= start).select(
@@ -232,7 +233,8 @@ def repo_commit_forecast(raw_commits: DataFrame, days: int = FORECAST_DAYS, hist
     Names without commits in that window get no forecast.
     """
     dated = raw_commits.where(F.col("committed_at").isNotNull() & F.col("repo_name").isNotNull())
-    last = dated.agg(F.max(C.utc_date("committed_at"))).scalar()
+    # one value, fetched once so that the plan does not rescan the table for it
+    last = F.lit(dated.agg(F.max(C.utc_date("committed_at"))).first()[0])
     start = F.date_sub(last, history_days - 1)
     recent = dated.select("repo_name", C.utc_date("committed_at").alias("date_day")).where(F.col("date_day") >= start)
     per_day = recent.groupBy("repo_name", "date_day").agg(F.count(F.lit(1)).alias("commits"))
