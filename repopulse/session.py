@@ -57,3 +57,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost executor recomputes at most the rounds since the last checkpoint.
     """
     return df.checkpoint(eager=True)
+
+
+def settings_for(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for reading ``input_bytes`` on ``total_cores`` executor cores.
+
+    Scans are split into ``partition_bytes`` pieces; the initial shuffle
+    width is the larger of the input split count and three waves of tasks,
+    and adaptive execution coalesces small shuffle partitions, splits skewed
+    ones and converts joins to broadcasts once it has measured a side.
+    Apply them when building the session, for example
+    ``SparkSession.builder.config(map=settings_for(100 * 2**40, 4000))``.
+    """
+    splits = max(1, input_bytes // partition_bytes)
+    shuffle = max(3 * total_cores, int(splits))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

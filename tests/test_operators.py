@@ -42,3 +42,13 @@ def test_ranked_keeps_top_k_per_group(spark):
     df = spark.createDataFrame([("a", 3), ("a", 1), ("a", 2), ("b", 1)], "g string, v int")
     out = ordering.ranked(df, [F.col("v").desc()], 2, partition=["g"]).collect()
     assert sorted((r["g"], r["v"], r["rank"]) for r in out) == [("a", 2, 2), ("a", 3, 1), ("b", 1, 1)]
+
+
+def test_settings_scale_with_input():
+    from repopulse.session import settings_for
+
+    small = settings_for(1 << 30, 8)
+    large = settings_for(100 << 40, 4000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert large["spark.sql.session.timeZone"] == "UTC"
