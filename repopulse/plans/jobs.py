@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.operators import quality
+from repopulse.operators import merge, quality
 from repopulse.plans import loading
 from repopulse.plans.marts import MODEL_NAMES, STAGING_MODELS, Models
 from repopulse.sources import api, files
@@ -162,6 +162,14 @@ def daily_load_run(
         current = {e.raw: spark.read.parquet(table_path(f"{state}/{manifest['version']}", e.raw)) for e in loading.ENTITIES}
     else:
         current = dict(stored)
+    rejected = None
+    if pending:
+        # runs are applied in order: a run holding a null key is rejected, and so are the runs after it
+        pending_df = spark.createDataFrame([(r,) for r in pending], "run_id bigint")
+        bad = _first_run_with_null_key(_batches(resolved, load_runs, pending_df))
+        if bad is not None:
+            rejected = merge.BatchRejected(f"run {bad} holds a null key; it and later runs are not applied")
+            pending = [r for r in pending if r < bad]
     if pending:
         version = f"v{max(pending)}"
         pending_df = spark.createDataFrame([(r,) for r in pending], "run_id bigint")
@@ -196,6 +204,8 @@ def daily_load_run(
             started = api_responses.where(F.col("run_id") == last).agg(F.max("requested_at").alias("started_at")).first()
         as_of = started["started_at"] + FRESHNESS_DELAY
         quality.source_freshness(current, as_of=as_of).write.mode("overwrite").parquet(f"{out_folder}/freshness")
+    if rejected is not None:
+        raise rejected
     try:
         build_marts(spark, current["raw_repos"], current["raw_commits"], current["raw_issues"], f"{out_folder}/marts", fail=fail)
     except quality.QualityCheckFailed as exc:
@@ -203,6 +213,13 @@ def daily_load_run(
     return counts
 
 
+def _first_run_with_null_key(batches: dict[str, DataFrame]) -> int | None:
+    keys = {"repo_fetches": "id", "commit_fetches": "sha", "issue_fetches": "id"}
+    firsts = [b.where(F.col(keys[t]).isNull()).agg(F.min("run_id").alias("r")) for t, b in batches.items()]
+    found = [row["r"] for row in reduce(DataFrame.unionByName, firsts).collect() if row["r"] is not None]
+    return min(found) if found else None
+
+
 # --- live load: search, plan, fetch, land, then the daily load --------------------------
 
 

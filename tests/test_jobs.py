@@ -86,3 +86,22 @@ def test_daily_load_resumes_with_new_runs_only(spark, sf01, workdir):
 def test_daily_load_counts_match_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(Q.daily_load_run(spark, folder), folder, reference_sql("daily_load_run"), ordered=True)
+
+
+def test_daily_load_stops_at_a_run_with_a_null_key(spark, sf01, workdir):
+    t = Tables(spark, sf01)
+    stored = {e.raw: t.read(e.raw) for e in loading.ENTITIES}
+    runs = sorted(r["run_id"] for r in t.api_responses.where("endpoint = 'issues' AND status = 200").select("run_id").distinct().collect())
+    bad = runs[len(runs) // 2]
+    # made-up damage: the issue ids of one run's pages are blanked out
+    broken = t.api_responses.withColumn(
+        "body",
+        F.when((F.col("run_id") == bad) & (F.col("endpoint") == "issues"), F.regexp_replace("body", r'"id": \d+', '"id": null')).otherwise(F.col("body")),
+    )
+    from repopulse.operators import merge
+
+    with pytest.raises(merge.BatchRejected):
+        jobs.daily_load_run(spark, t.load_runs, broken, stored, workdir, fail=False)
+    applied = {r["run_id"] for r in spark.read.parquet(f"{workdir}/run_counts/*").collect()}
+    landed = {r["run_id"] for r in broken.select("run_id").distinct().collect()}
+    assert applied == {r for r in landed if r < bad}
