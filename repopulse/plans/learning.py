@@ -179,75 +179,92 @@ def issue_title_topics(raw_issues: DataFrame, issue_fetches: DataFrame, k: int =
     return out.join(F.broadcast(labels), "topic").select("issue_id", "title", "topic", "topic_terms")
 
 
-REPO_FORECAST_SCHEMA = (
-    "repo_name string, date_day date, day_of_week int, forecast_commits double, lower_commits double, upper_commits double"
-)
-
-
-def _fit_repo(history_days: int, days: int):
-    """Least squares per repository: trend plus one level per weekday, 95% band from the residuals."""
-    import numpy as np
-    import pandas as pd
-
-    def design(t: np.ndarray, dow: np.ndarray) -> np.ndarray:
-        x = np.zeros((len(t), 8))
-        x[:, 0] = t
-        x[np.arange(len(t)), 1 + dow] = 1.0
-        return x
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = pdf["t"].to_numpy(dtype=float)
-        dow = pdf["dow"].to_numpy(dtype=int)
-        y = pdf["commits"].to_numpy(dtype=float)
-        x = design(t, dow)
-        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-        resid = y - x @ beta
-        sigma = float(np.sqrt(np.mean(resid ** 2))) if len(y) else 0.0
-        last = pd.Timestamp(pdf["last_day"].iloc[0])
-        future = [last + pd.Timedelta(days=i) for i in range(1, days + 1)]
-        ft = np.array([(d - last).days + history_days - 1 for d in future], dtype=float)
-        fdow = np.array([(d.dayofweek + 1) % 7 for d in future], dtype=int)
-        pred = design(ft, fdow) @ beta
-        return pd.DataFrame(
-            {
-                "repo_name": pdf["repo_name"].iloc[0],
-                "date_day": [d.date() for d in future],
-                "day_of_week": fdow.astype("int32"),
-                "forecast_commits": np.maximum(pred, 0.0),
-                "lower_commits": np.maximum(pred - 1.96 * sigma, 0.0),
-                "upper_commits": np.maximum(pred + 1.96 * sigma, 0.0),
-            }
-        )
-
-    return fit
-
-
 def repo_commit_forecast(raw_commits: DataFrame, days: int = FORECAST_DAYS, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Daily commits per repository name for ``days`` days after the last commit date.
 
-    Commits are first counted per (name, day) with built-in aggregates and
-    spread over every day of the last ``history_days`` days, so each name's
-    group holds at most ``history_days`` rows however busy the repository
-    is; one least-squares fit per name then runs in ``applyInPandas``
-    (built-in aggregates cannot solve a small linear system per group).
-    Names without commits in that window get no forecast.
+    Per name, a least-squares fit of a trend plus one level per weekday
+    over the last ``history_days`` days (days without commits count as 0),
+    with a 95% band of 1.96 residual standard deviations.  The design has
+    full rank, so the fit has a closed form in per-(name, weekday) sums:
+    with ``S_k`` the sums over weekday ``k`` of ``t``, ``y``, ``t*t`` and
+    ``t*y`` and ``n_k`` its day count,
+
+        trend = (sum ty - sum_k St_k Sy_k / n_k) / (sum tt - sum_k St_k^2 / n_k)
+        level_k = (Sy_k - trend * St_k) / n_k
+
+    so the whole fit is built-in aggregation, combined map-side, and a name
+    with a third of all commits costs one partial sum per partition.
+    Names without commits in the window get no forecast.
     """
     dated = raw_commits.where(F.col("committed_at").isNotNull() & F.col("repo_name").isNotNull())
     # one value, fetched once so that the plan does not rescan the table for it
-    last = F.lit(dated.agg(F.max(C.utc_date("committed_at"))).first()[0])
-    start = F.date_sub(last, history_days - 1)
+    last = dated.agg(F.max(C.utc_date("committed_at"))).first()[0]
+    if last is None:
+        return raw_commits.sparkSession.createDataFrame([], REPO_FORECAST_SCHEMA)
+    start = F.date_sub(F.lit(last), history_days - 1)
+    t = F.datediff(F.col("date_day"), start).cast("double")
     recent = dated.select("repo_name", C.utc_date("committed_at").alias("date_day")).where(F.col("date_day") >= start)
-    per_day = recent.groupBy("repo_name", "date_day").agg(F.count(F.lit(1)).alias("commits"))
-    names = per_day.select("repo_name").distinct()
-    window_days = names.select(
-        "repo_name", F.explode(F.sequence(start, last, F.expr("INTERVAL 1 DAY"))).alias("date_day")
+    per_day = recent.groupBy("repo_name", "date_day").agg(F.count(F.lit(1)).cast("double").alias("y"))
+    # every day of the window, with weekday k and position t; 0 to history_days - 1
+    window_days = (
+        per_day.sparkSession.range(history_days)
+        .select(F.date_add(start, F.col("id").cast("int")).alias("date_day"))
+        .select("date_day", t.alias("t"), C.day_of_week("date_day").alias("k"))
+    )
+    # days without commits add nothing to the y sums, so only days with commits are joined;
+    # the window's own t sums are the same for every name (one row per weekday, broadcast)
+    calendar = window_days.groupBy("k").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum("t").alias("st"), F.sum(F.col("t") * F.col("t")).alias("stt")
+    )
+    observed = per_day.join(F.broadcast(window_days), "date_day")
+    per_k = observed.groupBy("repo_name", "k").agg(
+        F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"), F.sum(F.col("y") * F.col("y")).alias("syy")
+    )
+    # each name with its seven weekdays, and the window's t sums of each weekday
+    grid = (
+        per_day.select("repo_name").distinct()
+        .select("repo_name", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k"))
+        .join(F.broadcast(calendar), "k")
     )
-    filled = window_days.join(per_day, ["repo_name", "date_day"], "left").na.fill(0, ["commits"])
-    prepared = filled.select(
+    full = grid.join(per_k, ["repo_name", "k"], "left").na.fill(0.0, ["sy", "sty", "syy"])
+    sums = full.groupBy("repo_name").agg(
+        F.sum("stt").alias("tt"),
+        F.sum("sty").alias("ty"),
+        F.sum(F.col("st") * F.col("sy") / F.col("n")).alias("adj_ty"),
+        F.sum(F.col("st") * F.col("st") / F.col("n")).alias("adj_tt"),
+        F.sum("n").alias("m"),
+    )
+    trend = sums.select(
+        "repo_name", "m", ((F.col("ty") - F.col("adj_ty")) / (F.col("tt") - F.col("adj_tt"))).alias("b")
+    )
+    fit = full.join(trend, "repo_name").withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
+    # residual sum of squares from the same sums: sum over the weekday of (y - b t - a)^2
+    rss_k = (
+        F.col("syy") + F.col("b") * F.col("b") * F.col("stt") + F.col("n") * F.col("a") * F.col("a")
+        - 2 * F.col("b") * F.col("sty") - 2 * F.col("a") * F.col("sy") + 2 * F.col("b") * F.col("a") * F.col("st")
+    )
+    sigma = fit.groupBy("repo_name").agg(F.sqrt(F.greatest(F.sum(rss_k), F.lit(0.0)) / F.max("m")).alias("sigma"))
+    future = (
+        per_day.sparkSession.range(1, days + 1)
+        .select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("date_day"))
+        .select("date_day", t.alias("t"), C.day_of_week("date_day").alias("k"))
+    )
+    pred = (
+        fit.select("repo_name", "k", "a", "b")
+        .join(F.broadcast(future), "k")
+        .join(sigma, "repo_name")
+        .select("repo_name", "date_day", F.col("k").alias("day_of_week"), (F.col("b") * F.col("t") + F.col("a")).alias("p"), "sigma")
+    )
+    return pred.select(
         "repo_name",
-        F.datediff("date_day", start).cast("int").alias("t"),
-        C.day_of_week("date_day").alias("dow"),
-        F.col("commits").cast("double").alias("commits"),
-        last.alias("last_day"),
+        "date_day",
+        F.col("day_of_week").cast("int"),
+        F.greatest(F.col("p"), F.lit(0.0)).alias("forecast_commits"),
+        F.greatest(F.col("p") - 1.96 * F.col("sigma"), F.lit(0.0)).alias("lower_commits"),
+        F.greatest(F.col("p") + 1.96 * F.col("sigma"), F.lit(0.0)).alias("upper_commits"),
     )
-    return prepared.groupBy("repo_name").applyInPandas(_fit_repo(history_days, days), REPO_FORECAST_SCHEMA)
+
+
+REPO_FORECAST_SCHEMA = (
+    "repo_name string, date_day date, day_of_week int, forecast_commits double, lower_commits double, upper_commits double"
+)

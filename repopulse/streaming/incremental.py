@@ -112,7 +112,9 @@ def _initial_manifest(spark: SparkSession, e: Entity, root: str, stored: DataFra
     """Write the stored table, bucketed, as the base version (idempotent)."""
     base = f"{root}/base"
     if not files.exists(spark, f"{base}/{MANIFEST}"):
-        initial_state(e, stored).withColumn("bucket", _bucket(e.key)).write.mode("overwrite").partitionBy("bucket").parquet(base)
+        initial_state(e, stored).withColumn("bucket", _bucket(e.key)).repartition("bucket").write.mode("overwrite").partitionBy(
+            "bucket"
+        ).parquet(base)
         present = [int(d.split("=")[1]) for d in files.list_dirs(spark, base) if d.startswith("bucket=")]
         files.write_text(spark, f"{base}/{MANIFEST}", json.dumps({str(b): base for b in present}))
     return {int(b): p for b, p in json.loads(files.read_text(spark, f"{base}/{MANIFEST}")).items()}
@@ -147,7 +149,8 @@ def _batch_writer(spark: SparkSession, e: Entity, out: str, stored: DataFrame):
             else:
                 current = current.select(e.key, "_first", "_last", "_max_run")
             merged = merge_batch(e, current, keyed.drop("bucket"))
-            merged.withColumn("bucket", _bucket(e.key)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+            # one task, and so one file, per touched bucket
+            merged.withColumn("bucket", _bucket(e.key)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
             written = {int(d.split("=")[1]) for d in files.list_dirs(spark, path) if d.startswith("bucket=")}
             manifest = {**manifest, **{b: path for b in written}}
         files.write_text(spark, f"{path}/{MANIFEST}", json.dumps({str(b): p for b, p in manifest.items()}))

@@ -104,3 +104,40 @@ def test_repo_forecasts_cover_recent_repositories(spark, sf01):
     assert out.select("repo_name").distinct().count() == recent.select("repo_name").distinct().count()
     assert out.groupBy("repo_name").count().where("count != 14").count() == 0
     assert out.where("lower_commits > forecast_commits or forecast_commits > upper_commits").count() == 0
+
+
+def test_repo_forecast_matches_least_squares(spark, sf01):
+    import numpy as np
+
+    raw = Tables(spark, sf01).raw_commits
+    out = {(r["repo_name"], r["date_day"]): r for r in learning.repo_commit_forecast(raw).collect()}
+    rows = raw.where(F.col("committed_at").isNotNull() & F.col("repo_name").isNotNull()).select(
+        "repo_name", F.to_date("committed_at").alias("d")
+    ).collect()
+    last = max(r["d"] for r in rows)
+    start = last - dt.timedelta(days=83)
+    counts = {}
+    for r in rows:
+        if r["d"] >= start:
+            counts.setdefault(r["repo_name"], {}).setdefault(r["d"], 0)
+            counts[r["repo_name"]][r["d"]] += 1
+    days = [start + dt.timedelta(days=i) for i in range(84)]
+
+    def design(ds):
+        x = np.zeros((len(ds), 8))
+        for i, d in enumerate(ds):
+            x[i, 0] = (d - start).days
+            x[i, 1 + (d.weekday() + 1) % 7] = 1.0
+        return x
+
+    x = design(days)
+    future = [last + dt.timedelta(days=i) for i in range(1, 15)]
+    fx = design(future)
+    for name in sorted(counts, key=lambda n: -sum(counts[n].values()))[:5] + sorted(counts)[:3]:
+        y = np.array([counts[name].get(d, 0) for d in days], dtype=float)
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        sigma = np.sqrt(np.mean((y - x @ beta) ** 2))
+        for d, p in zip(future, fx @ beta):
+            r = out[(name, d)]
+            assert abs(r["forecast_commits"] - max(p, 0.0)) < 1e-6
+            assert abs(r["upper_commits"] - max(p + 1.96 * sigma, 0.0)) < 1e-6
