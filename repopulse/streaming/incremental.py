@@ -95,41 +95,37 @@ def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def _manifest(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str] | None:
-    """Bucket -> folder of its newest version, from the newest committed version before ``before``."""
+def _manifest(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """Bucket -> folder of its newest version, as committed by the newest version before ``before``.
+
+    Buckets that no micro-batch has rewritten yet are absent: their rows are
+    still the stored table's.
+    """
     versions = [v for v in _committed_versions(spark, root) if before is None or v < before]
     if not versions:
-        return None
+        return {}
     return {int(b): path for b, path in json.loads(files.read_text(spark, f"{root}/v={versions[-1]}/{MANIFEST}")).items()}
 
 
-def _read_buckets(spark: SparkSession, manifest: dict[int, str], buckets) -> DataFrame | None:
+def _read_buckets(spark: SparkSession, e: Entity, manifest: dict[int, str], buckets, stored: DataFrame) -> DataFrame:
+    """State rows of ``buckets``: rewritten buckets from their files, the others from the stored table."""
+    buckets = sorted(set(buckets))
     paths = sorted({f"{manifest[b]}/bucket={b}" for b in buckets if b in manifest})
-    return spark.read.parquet(*paths) if paths else None
-
-
-def _initial_manifest(spark: SparkSession, e: Entity, root: str, stored: DataFrame) -> dict[int, str]:
-    """Write the stored table, bucketed, as the base version (idempotent)."""
-    base = f"{root}/base"
-    if not files.exists(spark, f"{base}/{MANIFEST}"):
-        initial_state(e, stored).withColumn("bucket", _bucket(e.key)).repartition("bucket").write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(base)
-        present = [int(d.split("=")[1]) for d in files.list_dirs(spark, base) if d.startswith("bucket=")]
-        files.write_text(spark, f"{base}/{MANIFEST}", json.dumps({str(b): base for b in present}))
-    return {int(b): p for b, p in json.loads(files.read_text(spark, f"{base}/{MANIFEST}")).items()}
+    untouched = [b for b in buckets if b not in manifest]
+    parts = []
+    if paths:
+        parts.append(spark.read.parquet(*paths).select(e.key, "_first", "_last", "_max_run"))
+    if untouched:
+        parts.append(initial_state(e, stored).where(_bucket(e.key).isin(untouched)))
+    if not parts:
+        return initial_state(e, stored).limit(0)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def latest_state(spark: SparkSession, e: Entity, out: str, stored: DataFrame, before: int | None = None) -> DataFrame:
-    """The merged state: every bucket read from the version that last rewrote it."""
-    root = f"{out}/{e.name}/state"
-    manifest = _manifest(spark, root, before)
-    if manifest is None:
-        return initial_state(e, stored)
-    state = _read_buckets(spark, manifest, manifest.keys())
-    if state is None:
-        return initial_state(e, stored).limit(0)
-    return state.select(e.key, "_first", "_last", "_max_run")
+    """The merged state: every bucket from the version that last rewrote it, or from the stored table."""
+    manifest = _manifest(spark, f"{out}/{e.name}/state", before)
+    return _read_buckets(spark, e, manifest, range(BUCKETS), stored)
 
 
 def _batch_writer(spark: SparkSession, e: Entity, out: str, stored: DataFrame):
@@ -137,20 +133,18 @@ def _batch_writer(spark: SparkSession, e: Entity, out: str, stored: DataFrame):
     root = f"{out}/{e.name}/state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        manifest = _manifest(spark, root, before=batch_id) or _initial_manifest(spark, e, root, stored)
+        manifest = _manifest(spark, root, before=batch_id)
         keyed = batch.withColumn("bucket", _bucket(e.key))
         # at most BUCKETS values
         touched = sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
         path = f"{root}/v={batch_id}"
         if touched:
-            current = _read_buckets(spark, manifest, touched)
-            if current is None:
-                current = initial_state(e, stored).limit(0)
-            else:
-                current = current.select(e.key, "_first", "_last", "_max_run")
+            current = _read_buckets(spark, e, manifest, touched, stored)
             merged = merge_batch(e, current, keyed.drop("bucket"))
             # one task, and so one file, per touched bucket
-            merged.withColumn("bucket", _bucket(e.key)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+            merged.withColumn("bucket", _bucket(e.key)).repartition("bucket").write.mode("overwrite").partitionBy(
+                "bucket"
+            ).parquet(path)
             written = {int(d.split("=")[1]) for d in files.list_dirs(spark, path) if d.startswith("bucket=")}
             manifest = {**manifest, **{b: path for b in written}}
         files.write_text(spark, f"{path}/{MANIFEST}", json.dumps({str(b): p for b, p in manifest.items()}))
