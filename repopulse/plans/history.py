@@ -289,3 +289,34 @@ def run_yield(entities: Sequence[tuple[str, DataFrame, DataFrame, str]]) -> Data
         )
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def issue_first_state_change(raw_issues: DataFrame, issue_fetches: DataFrame) -> DataFrame:
+    """Per repository name: issues, issues whose state was seen to change, and the exact median hours.
+
+    Observations with a null state are skipped.  An issue's change is the
+    first observation whose state differs (exact text) from its first
+    observed state; the hours run from the first observation's creation
+    time to that observation's load time, so they bound from above how long
+    the issue waited for its first change.  The repository is that of the
+    first observation.
+    """
+    from repopulse.operators.ranking import exact_percentiles, join_on
+
+    obs = observations(raw_issues, issue_fetches, "id", ["repo_name", "state", "created_at", "fetched_at"]).where(
+        F.col("state").isNotNull()
+    )
+    w = _by_key("id")
+    first_state = F.first("state").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    marked = obs.withColumn("_first_state", first_state).withColumn("_changed", F.col("state") != F.col("_first_state"))
+    per_issue = marked.groupBy("id").agg(
+        F.min(order_struct(OBS_ORDER, ["repo_name", "created_at"])).alias("_f"),
+        F.min(F.when(F.col("_changed"), order_struct(OBS_ORDER, ["fetched_at"]))).alias("_c"),
+    )
+    hours = C.hours_between(F.col("_f.created_at"), F.col("_c.fetched_at"))
+    issues = per_issue.select(F.col("_f.repo_name").alias("repo_name"), F.col("_c").isNotNull().alias("changed"), hours.alias("hours"))
+    counts = issues.groupBy("repo_name").agg(F.count(F.lit(1)).alias("issues"), F.count_if("changed").alias("changed_issues"))
+    median = exact_percentiles(issues.where(F.col("changed")), ["repo_name"], "hours", [0.5])
+    return join_on(counts, median, ["repo_name"], "left").select(
+        "repo_name", "issues", "changed_issues", F.col("p_0").alias("median_hours_to_change")
+    )

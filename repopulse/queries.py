@@ -471,6 +471,11 @@ def author_retention(spark: SparkSession, folder: str) -> DataFrame:
 def repo_commit_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return learning.repo_commit_forecast(Tables(spark, folder).raw_commits)
 
+
+def issue_first_state_change(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.issue_first_state_change(t.raw_issues, t.issue_fetches)
+
 def available() -> list[str]:
     """Names of all queries of this module."""
     import inspect

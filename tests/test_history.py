@@ -17,6 +17,7 @@ QUERIES = [
     "late_commits",
     "ingest_lag_by_run",
     "run_yield",
+    "issue_first_state_change",
 ]
 
 
