@@ -9,10 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import quality_rules
+from repopulse.llm import mixing, quality_rules
 from repopulse.sources.tables import read_table
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and the keep-or-reject verdict of every document."""
     return quality_rules.quality_verdicts(read_table(spark, folder, "documents"))
+
+
+#: Weights that the sources take in turn, by name.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix to target weights takes."""
+    return mixing.mix_amounts(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
