@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import mixing, quality_rules
+from repopulse.llm import mixing, quality_rules, simhash
 from repopulse.sources.tables import read_table
 
 
@@ -20,8 +20,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 #: Weights that the sources take in turn, by name.
 SOURCE_WEIGHTS = (5, 2, 1)
+#: Words in a shingle and bits that fingerprints of near duplicates may differ in.
+SHINGLE_WORDS, FINGERPRINT_RADIUS = 3, 3
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix to target weights takes."""
     return mixing.mix_amounts(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint and near-duplicate group of every document."""
+    return simhash.group_digest(read_table(spark, folder, "documents"), SHINGLE_WORDS, FINGERPRINT_RADIUS)
