@@ -7,9 +7,13 @@ text) and ``conversations`` (conv_id, turn, role, text).
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import mixing, quality_rules, simhash
+from repopulse.llm import mixing, quality_rules, simhash, token_archive
+from repopulse.session import new_work_dir
 from repopulse.sources.tables import read_table
 
 
@@ -22,6 +26,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 SOURCE_WEIGHTS = (5, 2, 1)
 #: Words in a shingle and bits that fingerprints of near duplicates may differ in.
 SHINGLE_WORDS, FINGERPRINT_RADIUS = 3, 3
+#: The tokenizer file below TOKENIZER_DIR, and the token that ends a document.
+TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +38,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     return simhash.group_digest(read_table(spark, folder, "documents"), SHINGLE_WORDS, FINGERPRINT_RADIUS)
+
+
+def tokenizer_definition(folder: str | None = None) -> str:
+    """The tokenizer's JSON text, from ``folder`` or the one TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text(encoding="utf-8")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and list where each one starts, its length and its checksum."""
+    path = new_work_dir(spark, "tokens")
+    return token_archive.token_digest(read_table(spark, folder, "documents"), path, tokenizer_definition(), END_ID)
