@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import mixing, quality_rules, simhash, token_archive
+from repopulse.llm import line_templates, mixing, quality_rules, simhash, token_archive, url_filter
 from repopulse.session import new_work_dir
 from repopulse.sources.tables import read_table
 
@@ -26,6 +26,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 SOURCE_WEIGHTS = (5, 2, 1)
 #: Words in a shingle and bits that fingerprints of near duplicates may differ in.
 SHINGLE_WORDS, FINGERPRINT_RADIUS = 3, 3
+#: Hosts and paths that are judged by hand; everything else is left to the model.
+URL_RULES = [
+    url_filter.UrlRule("org/", "allow"),
+    url_filter.UrlRule("example.org/es/", "block"),
+    url_filter.UrlRule("example.org/en/1", "block"),
+    url_filter.UrlRule("com/fr/", "allow"),
+    url_filter.UrlRule("com/de/", "block"),
+]
 #: The tokenizer file below TOKENIZER_DIR, and the token that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
@@ -49,3 +57,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and list where each one starts, its length and its checksum."""
     path = new_work_dir(spark, "tokens")
     return token_archive.token_digest(read_table(spark, folder, "documents"), path, tokenizer_definition(), END_ID)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the model trained on what the rules decide."""
+    return url_filter.judge_beyond_rules(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def without_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -51,3 +51,8 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """``df``, written before and of a few numbers a row, marked for broadcast if it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df
