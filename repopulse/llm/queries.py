@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import line_templates, mixing, quality_rules, simhash, token_archive, url_filter
+from repopulse.llm import decontamination, line_templates, mixing, quality_rules, simhash, token_archive, url_filter
 from repopulse.session import new_work_dir
 from repopulse.sources.tables import read_table
 
@@ -67,3 +67,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def without_templates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines whose template recurs across documents."""
     return line_templates.drop_recurring_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the item and the share of its words they have in common."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.benchmark_leaks(docs, read_table(spark, folder, "benchmark"))
