@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import decontamination, line_templates, mixing, quality_rules, simhash, token_archive, url_filter
+from repopulse.llm import decontamination, line_templates, mixing, passages, quality_rules, simhash, token_archive, url_filter
 from repopulse.session import new_work_dir
 from repopulse.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the item and the share of its words they have in common."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return decontamination.benchmark_leaks(docs, read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that an earlier document holds too, exactly or nearly."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
