@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import decontamination, line_templates, mixing, passages, quality_rules, simhash, token_archive, url_filter
+from repopulse.llm import decontamination, line_templates, mixing, passages, quality_rules, simhash, surrogates, token_archive, url_filter
 from repopulse.session import new_work_dir
 from repopulse.sources.tables import read_table
 
@@ -78,3 +78,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of documents that an earlier document holds too, exactly or nearly."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates.
+
+    The key comes from SURROGATE_KEY; who holds it can tell which surrogate an entity got.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, os.environ.get("SURROGATE_KEY", "repopulse"))
