@@ -109,14 +109,15 @@ def filled_slots(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     per_pass = wanted.where("quota > 0").withColumn("pass", F.explode(passes)).withColumn("words", words)
     per_pass = per_pass.withColumn("top", F.expr(f"(words - 1) div {block_words}"))
     groups = per_pass.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"top div {SHARD_SLOTS}"))))
-    spread = groups.repartition("source_no", "pass", "group")
+    # the groups are few rows but make many slots, so their number of tasks is set by hand
+    all_slots = sources.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0] / block_words
+    spread = groups.repartition(1 + int(all_slots / SHARD_SLOTS / 4), "source_no", "pass", "group")
     in_group = F.sequence(F.col("group") * SHARD_SLOTS, F.least(F.col("top"), (F.col("group") + 1) * SHARD_SLOTS - 1))
     slots = spread.withColumn("slot", F.explode(in_group))
     # the last block of a source may be short, so it stays last and every slot before it is full
     block = F.when(F.col("slot") == F.col("last"), F.col("last")).otherwise(
         permuted(F.col("slot"), F.greatest(F.col("last"), F.lit(1)), F.col("source_no"), seed)
     )
-    all_slots = sources.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0] / block_words
     shards = max(1, round(all_slots / SHARD_SLOTS))
     return slots.select(
         "source_no",
@@ -145,7 +146,8 @@ def mix(
     blocks = F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + greatest(size, 1) - 1) div {block_words}"))
     pieces = placed.withColumn("block", F.explode(blocks))
     slots = filled_slots(sources, block_words, seed)
-    taken = pieces.where("size > 0").join(slots, ["source_no", "block"], "left")
+    # both sides grow with the corpus, so the slots must not be broadcast however small they look before they are made
+    taken = pieces.where("size > 0").join(slots.hint("merge"), ["source_no", "block"], "left")
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.coalesce("slot_words", F.lit(0)))
     taken = taken.withColumns({"first": first - F.col("start"), "n_taken": F.greatest(end - first, F.lit(0))})
