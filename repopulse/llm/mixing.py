@@ -183,17 +183,17 @@ def mixed_documents(docs: DataFrame, cycle: tuple[int, ...]) -> DataFrame:
     A document has a row for each pass that takes words of it.  Nearly all
     rows hold the whole text; the last pass of a source may take parts.
     """
-    hashed, taken = free_name(docs, "row_hash"), free_name(docs, "taken")
+    hashed, taken, of, of_row = (free_name(docs, name) for name in ("row_hash", "taken", "of", "of_row"))
     ranges = (
         mix(sized_documents(docs), cycle)
         .where("n_taken > 0")
         .groupBy("chunk", "source", "row", "doc_id", "row_hash", "size", "pass")
         .agg(F.sort_array(F.collect_list(F.struct("first", "n_taken"))).alias("ranges"), F.sum("n_taken").alias("words"))
-        .select(F.col("doc_id").alias("of"), F.col("row_hash").alias("of_row"), F.struct("size", "words", "ranges").alias(taken))
+        .select(F.col("doc_id").alias(of), F.col("row_hash").alias(of_row), F.struct("size", "words", "ranges").alias(taken))
     )
     # rows equal in every column are interchangeable, so one of them serves all
     rows = docs.withColumn(hashed, row_hash(docs)).dropDuplicates(["doc_id", hashed])
-    joined = rows.join(ranges, rows["doc_id"].eqNullSafe(ranges["of"]) & (rows[hashed] == ranges["of_row"]))
+    joined = rows.join(ranges, rows["doc_id"].eqNullSafe(ranges[of]) & (rows[hashed] == ranges[of_row]))
     pieces = F.regexp_extract_all("text", F.lit(f"{WORD}(?:{GAP})?"), 0)
     part = let(
         pieces,

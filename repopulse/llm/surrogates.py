@@ -141,7 +141,7 @@ def with_surrogates(docs: DataFrame, key: str, replaced: str = "n_replaced") ->
     Only texts that hold an entity are moved between tasks.
     """
     shared_root(docs.sparkSession)
-    spans, parts = free_name(docs, "spans"), free_name(docs, "parts")
+    spans, parts, of, new = (free_name(docs, name) for name in ("spans", "parts", "of", "new"))
     columns = docs.columns
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,12 +165,12 @@ def with_surrogates(docs: DataFrame, key: str, replaced: str = "n_replaced") ->
     found = dirty.select(F.col(parts).alias("of"), F.explode(spans).alias("e")).select("of", "e.kind", "e.value").where("kind is not null").distinct()
     table = surrogate_table(found, key)
     pair = F.struct(F.concat_ws(":", "kind", "value"), "surrogate")
-    maps = found.join(table, ["kind", "value"]).groupBy("of").agg(F.map_from_entries(F.collect_list(pair)).alias("new"))
-    new = F.transform(
-        F.col(spans), lambda s: F.concat(s["before"], F.coalesce(F.col("new")[F.concat_ws(":", s["kind"], s["value"])], F.lit("")))
+    maps = found.join(table, ["kind", "value"]).groupBy(F.col("of").alias(of)).agg(F.map_from_entries(F.collect_list(pair)).alias(new))
+    pieces = F.transform(
+        F.col(spans), lambda s: F.concat(s["before"], F.coalesce(F.col(new)[F.concat_ws(":", s["kind"], s["value"])], F.lit("")))
     )
-    joined = dirty.join(maps, dirty[parts] == maps["of"])
+    joined = dirty.join(maps, dirty[parts] == maps[of])
     changed = joined.select(
-        *(F.array_join(new, "").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns), (F.size(spans) - 1).alias(name)
+        *(F.array_join(pieces, "").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns), (F.size(spans) - 1).alias(name)
     )
     return clean.union(changed)
