@@ -15,9 +15,12 @@ kept whole: a segment ends after the document that fills it.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, compress, pairwise, repeat
+from operator import is_
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ SEGMENT_TOKENS, BLOCK_TOKENS, LANES = 1 << 20, 1 << 16, 256
 SCALE, LOW = 20, 1 << 31
 #: Distinct words whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Words encoded as one text; longer texts take the tokenizer more time a word.
+GROUP_WORDS = 500
 TOKEN = np.dtype("<u4")
 
 SEGMENTS = """shard int, segment int, n_tokens long, doc_ids array<long>, doc_tokens array<long>,
@@ -43,14 +48,20 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
         mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
         self.mark = mark[0] if len(mark) == 1 else None
         self.folds_case = self.ids("Aa") == self.ids("aa")
+        # lower-case ASCII words need neither normalising nor splitting, so the model alone can encode them
+        self.plain_words = all(self.model_ids(w) == self.ids(w) for w in ("a", "word", "tokenization"))
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
 
+    def model_ids(self, word: str) -> bytes:
+        return b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(word))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The tokens of each text as little-endian 32-bit numbers."""
         parts = []
@@ -60,27 +71,40 @@ class WordTokenizer:
             parts.append((raw.lower() if self.folds_case and b"<" not in raw else raw).split())
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self.learn(list(set().union(*parts) - self.known.keys()))
-        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        words = list(chain.from_iterable(parts))
+        found = list(map(self.known.get, words))
+        new = list(compress(range(len(words)), map(is_, found, repeat(None))))
+        self.learn(list({words[i] for i in new}))
+        for i in new:
+            found[i] = self.known[words[i]]
+        ends = list(accumulate(map(len, parts), initial=0))
+        return [b"".join(found[a:b]) for a, b in pairwise(ends)]
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode many words in one call, with a mark between them that no word holds."""
+        """Encode words in groups, with a mark between them that no word holds."""
+        if self.plain_words:
+            simple = [w for w in words if w.isalpha() and w.islower()]
+            self.known.update((w, self.model_ids(w.decode())) for w in simple)
+            words = list(set(words).difference(simple))
         plain = [w for w in words if self.mark is not None and b"\0" not in w]
         self.known.update((w, self.ids(w.decode())) for w in set(words) - set(plain))
-        if plain:
-            raw = self.ids(b" \0 ".join(plain).decode())
-            marks = np.flatnonzero(np.frombuffer(raw, TOKEN) == self.mark)
-            if len(marks) == len(plain) - 1:
+        groups = [plain[i : i + GROUP_WORDS] for i in range(0, len(plain), GROUP_WORDS)]
+        joined = [b" \0 ".join(group).decode() for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, TOKEN)
+            marks, raw = np.flatnonzero(ids == self.mark), ids.tobytes()
+            if len(marks) == len(group) - 1:
                 ends = [*(marks * TOKEN.itemsize).tolist(), len(raw)]
                 starts = [0, *(end + TOKEN.itemsize for end in ends)]
-                self.known.update((w, raw[a:b]) for w, a, b in zip(plain, starts, ends))
+                self.known.update((w, raw[a:b]) for w, a, b in zip(group, starts, ends))
             else:
-                self.known.update((w, self.ids(w.decode())) for w in plain)
+                self.known.update((w, self.ids(w.decode())) for w in group)
 
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per worker process, kept from task to task."""
+    """One tokenizer per worker process, kept from task to task; Spark already keeps every core busy."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(definition)
 
 
@@ -93,7 +117,9 @@ def frequencies(counts: np.ndarray) -> np.ndarray:
 
 def encode_blocks(tokens: np.ndarray) -> dict:
     """The frequency table and coded blocks of a segment's tokens."""
-    symbols, index, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    counts = np.bincount(tokens)
+    symbols = np.flatnonzero(counts)
+    index, counts = (np.cumsum(counts > 0) - 1)[tokens], counts[symbols]
     freq = frequencies(counts).astype(np.uint64)
     start = np.cumsum(freq) - freq
     n_blocks = -(-len(tokens) // BLOCK_TOKENS)
