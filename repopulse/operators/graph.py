@@ -5,16 +5,16 @@ graph is never materialised as name pairs: one busy author would emit the
 square of their repository count.  Both algorithms work on the bipartite
 edge list ``(author, repo)`` instead, whose size is linear in the data:
 
-* connected components propagate the least name through authors
-  (repo -> author -> repo) until no label changes;
+* connected components contract the edge list until no edge is left
+  (:mod:`repopulse.operators.components`);
 * weighted PageRank, with weight = number of shared authors, factors the
   transfer through authors: the mass repository j receives is
   ``sum over its authors a of (T_a - x_j)``, where ``x_i = s_i / W_i`` and
   ``T_a`` sums ``x_i`` over the repositories of ``a``.
 
-The edge list is partitioned once by repository and once by author and
-kept cached with that partitioning, so rounds never move edges, only
-per-author and per-repository partial results.  The per-round state is
+For PageRank the edge list is partitioned once by repository and once by
+author and kept cached with that partitioning, so rounds never move edges,
+only per-author and per-repository partial results.  The per-round state is
 checkpointed in the shared folder, so plans stay small and a lost executor
 costs at most one round.
 """
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.functions import columns as C
+from repopulse.operators.components import component_labels
 from repopulse.operators.ranking import global_rank
 from repopulse.session import cut_lineage, shared_root
 
@@ -75,42 +76,27 @@ def _held(df: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every repository with the least repository name of its component.
 
-    The edge list is hash-partitioned once by repository and once by author
-    and checkpointed (which keeps the partitioning), and labels stay
-    partitioned by repository, so a round shuffles only the per-author and
-    per-repository minima, never the edges.
+    Authors and repositories are the nodes of one graph, so a busy author
+    adds an edge per repository and never a pair of repositories.
     """
-    shared_root(nodes.sparkSession)
-    parts = _partitions(nodes)
-    by_repo = _held(edges.repartition(parts, "repo"))
-    by_author = _held(edges.repartition(parts, "author"))
-    labels = cut_lineage(nodes.select("repo", F.col("repo").alias("label")))
-    for _ in range(MAX_ROUNDS):
-        via_author = by_repo.join(labels, "repo").groupBy("author").agg(F.min("label").alias("alabel"))
-        offered = by_author.join(via_author, "author").groupBy("repo").agg(F.min("alabel").alias("offer"))
-        new = labels.join(offered, "repo", "left").select(
-            "repo", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
-        )
-        new = cut_lineage(new)
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if not moved:
-            break
-    by_repo.unpersist()
-    by_author.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("repo").alias("repo_name"), F.col("label").alias("component"), "component_size"
-    )
+    ends = edges.select(F.concat(F.lit("a"), "author").alias("author"), F.concat(F.lit("r"), "repo").alias("repo"))
+    labels = component_labels(ends, "author", "repo").where(F.col("node").startswith("r"))
+    linked = labels.select(F.col("node").alias("key"), "label")
+    keyed = nodes.select("repo", F.concat(F.lit("r"), "repo").alias("key"))
+    placed = keyed.join(linked, "key", "left").select("repo", F.coalesce("label", "key").alias("label"))
+    parts = placed.groupBy("label").agg(F.min("repo").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return placed.join(parts, "label").select(F.col("repo").alias("repo_name"), "component", "component_size")
 
 
-def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """PageRank where a repository passes its score to others in proportion to shared authors.
 
     A repository sharing no author with another spreads its score evenly
     over all nodes.  Iterates until the L1 change of the scores is below
-    ``tolerance``.  As in :func:`connected_components`, the edges are
-    partitioned once by repository and once by author, and the scores stay
+    ``tolerance``, and raises an error if it has not settled after
+    ``max_rounds``; the change shrinks by at least the damping factor each
+    round, so that many rounds never happen with a damping well below 1.
+    The edges are partitioned once by repository and once by author, and the scores stay
     partitioned by repository, so rounds move only partial sums.
     """
     spark = nodes.sparkSession
@@ -129,7 +115,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
     )
     scores = cut_lineage(base.withColumn("s", F.lit(1.0 / n)))
     share = F.when(F.col("W") > 0, F.col("s") / F.col("W")).otherwise(F.lit(0.0))
-    for _ in range(MAX_ROUNDS):
+    for _ in range(max_rounds):
         x = scores.select("repo", share.alias("x"))
         per_author = by_repo.join(x, "repo").groupBy("author").agg(F.sum("x").alias("T"))
         gathered = by_author.join(per_author, "author").groupBy("repo").agg(F.sum("T").alias("sumT"))
@@ -150,6 +136,8 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
         scores = new.select("repo", "W", "authors", F.col("s_new").alias("s"))
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_rounds} rounds")
     by_repo.unpersist()
     by_author.unpersist()
     return scores.select(F.col("repo").alias("repo_name"), F.col("s").alias("score"))

@@ -41,7 +41,7 @@ RELATIONSHIPS = (
 # Freshness limits of the raw tables, in days.
 WARN_AFTER_DAYS = 1
 ERROR_AFTER_DAYS = 3
-DEFAULT_AS_OF = dt.datetime(2026, 1, 3, 6, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2026, 1, 3, 6, 0, 0, tzinfo=dt.timezone.utc)
 
 
 class QualityCheckFailed(RuntimeError):

@@ -274,6 +274,8 @@ def repo_bus_factor(raw_commits: DataFrame, share: float = 0.5) -> DataFrame:
 def author_retention(raw_commits: DataFrame) -> DataFrame:
     """Per month: named authors active, how many of them commit again the next month, and the rate.
 
+    Both are null for the last month, whose next month is not in the data.
+
     Distinct (author, month) pairs are joined to themselves shifted by one
     month, so the join sees one row per author and month.
     """
@@ -289,6 +291,10 @@ def author_retention(raw_commits: DataFrame) -> DataFrame:
     return (
         joined.groupBy("month_start")
         .agg(F.count(F.lit(1)).alias("active_authors"), F.count("_again").alias("retained_authors"))
+        # one row per month: what follows the last month is not known yet
+        .withColumn("_last", F.max("month_start").over(Window.partitionBy()))
+        .withColumn("retained_authors", F.when(F.col("month_start") < F.col("_last"), F.col("retained_authors")))
+        .drop("_last")
         .withColumn("retention_rate", F.col("retained_authors") / F.col("active_authors"))
         .orderBy("month_start")
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,15 +121,16 @@ COUNTS_SCHEMA = "run_id bigint, repos bigint, commits bigint, issues bigint"
 
 def _read_manifest(spark: SparkSession, state: str) -> dict:
     text = files.read_text(spark, f"{state}/{MANIFEST}")
-    return json.loads(text) if text else {"runs": [], "version": None}
+    return json.loads(text) if text else {"runs": [], "version": None, "counts": [], "models_due": False}
 
 
-def _batches(resolved: DataFrame, load_runs: DataFrame, pending_runs: DataFrame) -> dict[str, DataFrame]:
-    """Rows each pending run submits to the merges, ordered by (run, request, position)."""
-    repos = api.extract_repos(resolved, load_runs).join(pending_runs, "run_id", "left_semi")
-    commits = api.extract_commits(resolved, load_runs).join(pending_runs, "run_id", "left_semi")
-    issues = api.extract_issues(resolved).join(pending_runs, "run_id", "left_semi")
-    return {"repo_fetches": repos, "commit_fetches": commits, "issue_fetches": issues}
+def _batches(resolved: DataFrame, load_runs: DataFrame) -> dict[str, DataFrame]:
+    """Rows each run submits to the merges, ordered by (run, request, position)."""
+    return {
+        "repo_fetches": api.extract_repos(resolved, load_runs),
+        "commit_fetches": api.extract_commits(resolved, load_runs),
+        "issue_fetches": api.extract_issues(resolved),
+    }
 
 
 def daily_load_run(
@@ -141,10 +143,15 @@ def daily_load_run(
 ) -> DataFrame:
     """Apply every landed run, oldest first, to the raw tables, then rebuild and check the models.
 
-    State lives in ``<out_folder>/state``: merged raw tables per applied
-    version and a manifest of applied runs, written after the tables.  A
-    restarted job reads the manifest and applies only runs it lacks, so no
-    run is applied twice.  Pending runs are merged in one pass ordered by
+    State lives in ``<out_folder>/state``: every attempt writes its merged
+    raw tables and run counts to a folder of its own, and then the manifest
+    that names the runs applied and the folders that hold.  A restarted job
+    reads the manifest and applies only runs it lacks, so no run is applied
+    twice, and what a stopped attempt left behind is never read.  Responses
+    of pending runs are resolved once, and their rows extracted once.
+
+    The models are rebuilt if a run applied since their last build asks for
+    it (``run_models``).  Pending runs are merged in one pass ordered by
     (run_id, request_id, position): merges keep frozen columns from the
     first row and mutable ones from the last, so applying the runs one
     after another gives the same tables as applying them together.
@@ -154,7 +161,6 @@ def daily_load_run(
     state = f"{out_folder}/state"
     manifest = _read_manifest(spark, state)
     done = set(manifest["runs"])
-    resolved = api.resolve_attempts(api_responses)
     # one value per landed run: bounded by the calendar, not by the data volume
     landed = [r["run_id"] for r in api_responses.select("run_id").distinct().orderBy("run_id").collect()]
     pending = [r for r in landed if r not in done]
@@ -164,35 +170,46 @@ def daily_load_run(
         current = dict(stored)
     rejected = None
     if pending:
-        # runs are applied in order: a run holding a null key is rejected, and so are the runs after it
+        attempt = f"v{max(pending)}-{uuid.uuid4().hex[:8]}"
+        work = f"{out_folder}/work/{attempt}"
         pending_df = spark.createDataFrame([(r,) for r in pending], "run_id bigint")
-        bad = _first_run_with_null_key(_batches(resolved, load_runs, pending_df))
+        api.resolve_attempts(api_responses.join(F.broadcast(pending_df), "run_id", "left_semi")).write.parquet(f"{work}/resolved")
+        resolved = spark.read.parquet(f"{work}/resolved")
+        batches = {}
+        for name, rows in _batches(resolved, load_runs).items():
+            rows.write.parquet(f"{work}/{name}")
+            batches[name] = spark.read.parquet(f"{work}/{name}")
+        # runs are applied in order: a run holding a null key is rejected, and so are the runs after it
+        bad = _first_run_with_null_key(batches)
         if bad is not None:
             rejected = merge.BatchRejected(f"run {bad} holds a null key; it and later runs are not applied")
             pending = [r for r in pending if r < bad]
+            batches = {name: rows.where(F.col("run_id") < bad) for name, rows in batches.items()}
     if pending:
-        version = f"v{max(pending)}"
         pending_df = spark.createDataFrame([(r,) for r in pending], "run_id bigint")
-        quarantine = api.quarantine_bad_responses(resolved).join(pending_df, "run_id", "left_semi")
-        quarantine.write.mode("overwrite").parquet(f"{out_folder}/quarantine/{version}")
-        batches = _batches(resolved, load_runs, pending_df)
+        quarantine = api.quarantine_bad_responses(resolved.where(F.col("run_id") <= max(pending)))
+        quarantine.write.parquet(f"{out_folder}/quarantine/{attempt}")
         per_run = pending_df
         for e in loading.ENTITIES:
             batch = batches[e.fetches]
-            written = loading.merge_and_write(
-                spark, e, current[e.raw], batch, table_path(f"{state}/{version}", e.raw),
+            current[e.raw] = loading.merge_and_write(
+                spark, e, current[e.raw], batch, table_path(f"{state}/{attempt}", e.raw),
                 order=("run_id", "request_id", "position"),
             )
-            current[e.raw] = written
             submitted = batch.groupBy("run_id").agg(F.count(F.lit(1)).alias(e.name))
             per_run = per_run.join(submitted, "run_id", "left")
-        per_run.na.fill(0).select("run_id", "repos", "commits", "issues").write.mode("overwrite").parquet(
-            f"{out_folder}/run_counts/{version}"
-        )
-        files.write_text(spark, f"{state}/{MANIFEST}", json.dumps({"runs": sorted(done | set(pending)), "version": version}))
+        per_run.na.fill(0).select("run_id", "repos", "commits", "issues").write.parquet(f"{out_folder}/run_counts/{attempt}")
+        asked = load_runs.join(pending_df, "run_id", "left_semi").where("run_models").limit(1).count() > 0
+        manifest = {
+            "runs": sorted(done | set(pending)),
+            "version": attempt,
+            "counts": [*manifest["counts"], attempt],
+            "models_due": manifest["models_due"] or asked,
+        }
+        files.write_text(spark, f"{state}/{MANIFEST}", json.dumps(manifest))
     counts = (
-        spark.read.schema(COUNTS_SCHEMA).parquet(f"{out_folder}/run_counts/*")
-        if files.exists(spark, f"{out_folder}/run_counts")
+        spark.read.schema(COUNTS_SCHEMA).parquet(*(f"{out_folder}/run_counts/{c}" for c in manifest["counts"]))
+        if manifest["counts"]
         else spark.createDataFrame([], COUNTS_SCHEMA)
     )
     counts = counts.orderBy("run_id")
@@ -206,10 +223,13 @@ def daily_load_run(
         quality.source_freshness(current, as_of=as_of).write.mode("overwrite").parquet(f"{out_folder}/freshness")
     if rejected is not None:
         raise rejected
+    if not manifest["models_due"]:
+        return counts
     try:
         build_marts(spark, current["raw_repos"], current["raw_commits"], current["raw_issues"], f"{out_folder}/marts", fail=fail)
     except quality.QualityCheckFailed as exc:
         raise quality.QualityCheckFailed(str(exc), report=exc.report, result=counts) from exc
+    files.write_text(spark, f"{state}/{MANIFEST}", json.dumps(manifest | {"models_due": False}))
     return counts
 
 

@@ -12,7 +12,6 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     Normalizer,
     OneHotEncoder,
@@ -22,12 +21,13 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import columns as C
 from repopulse.plans.history import OBS_ORDER, observations
 from repopulse.operators.ordering import order_struct
+from repopulse.session import cut_lineage, shared_root
 
 # Closure model: issues younger than this many days are scored, not learned from.
 HORIZON_DAYS = 30
@@ -82,7 +82,8 @@ def issue_close_probability(raw_issues: DataFrame, horizon_days: int = HORIZON_D
 # --- forecast --------------------------------------------------------------------------------
 
 FORECAST_DAYS = 14
-HISTORY_DAYS = 84
+#: Days after which a day of the history counts half as much.
+HALF_LIFE_DAYS = 28
 
 
 def daily_commit_counts(raw_commits: DataFrame) -> DataFrame:
@@ -97,19 +98,20 @@ def daily_commit_counts(raw_commits: DataFrame) -> DataFrame:
     return spine.join(per_day, "date_day", "left").na.fill(0, ["commits"])
 
 
-def commit_volume_forecast(raw_commits: DataFrame, days: int = FORECAST_DAYS, history_days: int = HISTORY_DAYS) -> DataFrame:
+def commit_volume_forecast(raw_commits: DataFrame, days: int = FORECAST_DAYS, half_life: int = HALF_LIFE_DAYS) -> DataFrame:
     """Daily commits for ``days`` days after the last commit date, with a 95% band.
 
-    A linear regression on the last ``history_days`` days with a trend and
-    one indicator per weekday; the band is the fitted value plus or minus
-    1.96 residual standard deviations.  Forecasts are never negative.
+    A linear regression on the whole history with a trend and one indicator
+    per weekday, in which a day counts half as much for every ``half_life``
+    days of age; the band is the fitted value plus or minus 1.96 residual
+    standard deviations, weighted alike.  Forecasts are never negative.
     """
     daily = daily_commit_counts(raw_commits)
     last = daily.agg(F.max("date_day")).first()[0]
-    start = F.date_sub(F.lit(last), history_days - 1)
-    t = F.datediff(F.col("date_day"), start).cast("double")
-    hist = daily.where(F.col("date_day") >= start).select(
-        "date_day", t.alias("t"), C.day_of_week("date_day").alias("dow"), F.col("commits").cast("double").alias("label")
+    t = F.datediff(F.col("date_day"), F.lit(last)).cast("double")
+    hist = daily.select(
+        "date_day", t.alias("t"), F.pow(F.lit(2.0), t / half_life).alias("weight"),
+        C.day_of_week("date_day").alias("dow"), F.col("commits").cast("double").alias("label"),
     )
     future = (
         daily.sparkSession.range(1, days + 1)
@@ -120,7 +122,7 @@ def commit_volume_forecast(raw_commits: DataFrame, days: int = FORECAST_DAYS, hi
         stages=[
             OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], dropLast=True),
             VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.0),
+            LinearRegression(featuresCol="features", labelCol="label", weightCol="weight", solver="normal", regParam=0.0),
         ]
     )
     model = pipeline.fit(hist)
@@ -138,87 +140,92 @@ def commit_volume_forecast(raw_commits: DataFrame, days: int = FORECAST_DAYS, hi
 # --- topics ----------------------------------------------------------------------------------
 
 TOPICS = 8
-VOCABULARY = 2000
+#: Numbers that title words are hashed to; every word counts, however rare.
+WORD_FEATURES = 1 << 18
 TERMS_PER_TOPIC = 5
 
 
 def latest_titles(raw_issues: DataFrame, issue_fetches: DataFrame) -> DataFrame:
     """The last observed title of every issue (stored row first, then sightings in order)."""
-    obs = observations(raw_issues, issue_fetches, "id", ["title"]).where(F.col("title").isNotNull())
-    return obs.groupBy("id").agg(F.max(order_struct(OBS_ORDER, ["title"])).getField("title").alias("title"))
+    obs = observations(raw_issues, issue_fetches, "id", ["title"])
+    newest = F.max(F.when(F.col("title").isNotNull(), order_struct(OBS_ORDER, ["title"])))
+    return obs.groupBy("id").agg(newest.getField("title").alias("title"))
 
 
 def issue_title_topics(raw_issues: DataFrame, issue_fetches: DataFrame, k: int = TOPICS, seed: int = 7) -> DataFrame:
     """Cluster the latest issue titles into ``k`` topics with TF-IDF and k-means.
 
-    Every issue with a title gets one topic; ``topic_terms`` lists the
-    heaviest terms of its cluster centre.
+    ``topic_terms`` lists the words that set a topic apart: frequent in it,
+    rare elsewhere.  Issues never seen with a title have topic -1, without terms.
     """
-    titles = latest_titles(raw_issues, issue_fetches)
+    shared_root(raw_issues.sparkSession)
+    # written once, as fitting and labelling read the titles many times
+    titles = cut_lineage(latest_titles(raw_issues, issue_fetches))
+    titled = titles.where(F.col("title").isNotNull())
     pipeline = Pipeline(
         stages=[
             _title_tokens(),
             StopWordsRemover(inputCol="tokens", outputCol="words"),
-            CountVectorizer(inputCol="words", outputCol="tf", vocabSize=VOCABULARY, minDF=2.0),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=WORD_FEATURES),
             IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
             KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=30),
         ]
     )
-    model = pipeline.fit(titles)
-    vocab = model.stages[2].vocabulary
-    # k centres of vocabulary width: a model parameter, small and fixed in size
-    centres = model.stages[-1].clusterCenters()
-    terms = [
-        (i, " ".join(vocab[j] for j in c.argsort()[::-1][:TERMS_PER_TOPIC] if c[j] > 0))
-        for i, c in enumerate(centres)
-    ]
-    spark = titles.sparkSession
-    labels = spark.createDataFrame(terms, "topic int, topic_terms string")
-    out = model.transform(titles).select(F.col("id").alias("issue_id"), "title", F.col("topic").cast("int"))
-    return out.join(F.broadcast(labels), "topic").select("issue_id", "title", "topic", "topic_terms")
-
-
-def repo_commit_forecast(raw_commits: DataFrame, days: int = FORECAST_DAYS, history_days: int = HISTORY_DAYS) -> DataFrame:
+    labelled = cut_lineage(pipeline.fit(titled).transform(titled).select("id", "title", "words", F.col("topic").cast("int")))
+    per_topic = labelled.select("topic", F.explode(F.array_distinct("words")).alias("word")).groupBy("topic", "word").count()
+    overall = per_topic.groupBy("word").agg(F.sum("count").alias("n"))
+    weight = F.col("count") * F.col("count") / F.col("n")
+    heaviest = Window.partitionBy("topic").orderBy(weight.desc(), "word")
+    top = per_topic.join(overall, "word").withColumn("rank", F.row_number().over(heaviest)).where(F.col("rank") <= TERMS_PER_TOPIC)
+    terms = top.groupBy("topic").agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], " ").alias("topic_terms"))
+    untitled = titles.where(F.col("title").isNull()).select("id", "title", F.lit(-1).alias("topic"))
+    every = labelled.drop("words").unionByName(untitled).join(F.broadcast(terms), "topic", "left")  # one row per topic
+    return every.select(F.col("id").alias("issue_id"), "title", "topic", F.coalesce("topic_terms", F.lit("")).alias("topic_terms"))
+
+
+def repo_commit_forecast(raw_commits: DataFrame, days: int = FORECAST_DAYS, half_life: int = HALF_LIFE_DAYS) -> DataFrame:
     """Daily commits per repository name for ``days`` days after the last commit date.
 
     Per name, a least-squares fit of a trend plus one level per weekday
-    over the last ``history_days`` days (days without commits count as 0),
-    with a 95% band of 1.96 residual standard deviations.  The design has
-    full rank, so the fit has a closed form in per-(name, weekday) sums:
-    with ``S_k`` the sums over weekday ``k`` of ``t``, ``y``, ``t*t`` and
-    ``t*y`` and ``n_k`` its day count,
+    over the whole calendar of the table (days without commits count as 0),
+    in which a day weighs half as much for every ``half_life`` days of age,
+    with a 95% band of 1.96 residual standard deviations, weighted alike.
+    The fit has a closed form in weighted per-(name, weekday) sums: with
+    ``S_k`` the sums over weekday ``k`` of ``t``, ``y``, ``t*t`` and ``t*y``
+    and ``n_k`` its total weight,
 
         trend = (sum ty - sum_k St_k Sy_k / n_k) / (sum tt - sum_k St_k^2 / n_k)
         level_k = (Sy_k - trend * St_k) / n_k
 
     so the whole fit is built-in aggregation, combined map-side, and a name
     with a third of all commits costs one partial sum per partition.
-    Names without commits in the window get no forecast.
+    Every name with a dated commit gets a forecast, also one long quiet.
     """
     dated = raw_commits.where(F.col("committed_at").isNotNull() & F.col("repo_name").isNotNull())
     # one value, fetched once so that the plan does not rescan the table for it
-    last = dated.agg(F.max(C.utc_date("committed_at"))).first()[0]
+    day = C.utc_date("committed_at")
+    first, last = dated.agg(F.min(day), F.max(day)).first()
     if last is None:
         return raw_commits.sparkSession.createDataFrame([], REPO_FORECAST_SCHEMA)
-    start = F.date_sub(F.lit(last), history_days - 1)
-    t = F.datediff(F.col("date_day"), start).cast("double")
-    recent = dated.select("repo_name", C.utc_date("committed_at").alias("date_day")).where(F.col("date_day") >= start)
-    per_day = recent.groupBy("repo_name", "date_day").agg(F.count(F.lit(1)).cast("double").alias("y"))
-    # every day of the window, with weekday k and position t; 0 to history_days - 1
+    t = F.datediff(F.col("date_day"), F.lit(last)).cast("double")
+    per_day = dated.select("repo_name", day.alias("date_day")).groupBy("repo_name", "date_day").agg(F.count(F.lit(1)).cast("double").alias("y"))
+    # every day since the first commit, and at least one of each weekday, with its weight w, weekday k and position t
     window_days = (
-        per_day.sparkSession.range(history_days)
-        .select(F.date_add(start, F.col("id").cast("int")).alias("date_day"))
-        .select("date_day", t.alias("t"), C.day_of_week("date_day").alias("k"))
+        per_day.sparkSession.range(max((last - first).days + 1, 14))
+        .select(F.date_sub(F.lit(last), F.col("id").cast("int")).alias("date_day"))
+        .select("date_day", t.alias("t"), C.day_of_week("date_day").alias("k"), F.pow(F.lit(2.0), t / half_life).alias("w"))
     )
     # days without commits add nothing to the y sums, so only days with commits are joined;
     # the window's own t sums are the same for every name (one row per weekday, broadcast)
     calendar = window_days.groupBy("k").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum("t").alias("st"), F.sum(F.col("t") * F.col("t")).alias("stt")
+        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("t")).alias("st"), F.sum(F.col("w") * F.col("t") * F.col("t")).alias("stt")
     )
     observed = per_day.join(F.broadcast(window_days), "date_day")
     per_k = observed.groupBy("repo_name", "k").agg(
-        F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"), F.sum(F.col("y") * F.col("y")).alias("syy")
+        F.sum(F.col("w") * F.col("y")).alias("sy"),
+        F.sum(F.col("w") * F.col("t") * F.col("y")).alias("sty"),
+        F.sum(F.col("w") * F.col("y") * F.col("y")).alias("syy"),
     )
     # each name with its seven weekdays, and the window's t sums of each weekday
     grid = (

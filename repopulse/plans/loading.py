@@ -18,7 +18,7 @@ from repopulse.operators import merge
 from repopulse.sources import files
 from repopulse.sources.tables import RAW_LAYOUTS, table_path
 
-DEFAULT_MIGRATED_AT = dt.datetime(2026, 7, 1, 0, 0, 0)
+DEFAULT_MIGRATED_AT = dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions import columns as C
 
-PERIOD_START = dt.datetime(2026, 1, 1)
+PERIOD_START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def run_health(load_runs: DataFrame, resolved: DataFrame, since: dt.datetime = PERIOD_START) -> DataFrame:

@@ -162,3 +162,17 @@ def test_small_graph_with_odd_rows(spark):
     authors = {"ann": {"a", "b"}, "bob": {"b", "c"}, "cat": {"f"}}
     want = brute_pagerank(sorted(comps), authors)
     assert all(abs(scores[k] - want[k]) < 1e-10 for k in comps)
+
+
+def test_long_chain_is_one_component(spark):
+    # made-up graph: 1,200 repositories, each sharing an author with the next
+    rows = [(f"author{i}", f"repo{i + k:04}") for i in range(1199) for k in (0, 1)]
+    df = spark.createDataFrame([*rows, ("loner", "x")], "author_name string, repo_name string")
+    found = graph.connected_components(graph.repo_nodes(df), graph.author_repo_edges(df)).collect()
+    assert {(r["component"], r["component_size"]) for r in found} == {("repo0000", 1200), ("x", 1)}
+
+
+def test_pagerank_that_does_not_settle_raises(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "y"), ("b", "z")], "author_name string, repo_name string")
+    with pytest.raises(RuntimeError):
+        graph.weighted_pagerank(graph.repo_nodes(df), graph.author_repo_edges(df), max_rounds=2)

@@ -105,3 +105,32 @@ def test_daily_load_stops_at_a_run_with_a_null_key(spark, sf01, workdir):
     applied = {r["run_id"] for r in spark.read.parquet(f"{workdir}/run_counts/*").collect()}
     landed = {r["run_id"] for r in broken.select("run_id").distinct().collect()}
     assert applied == {r for r in landed if r < bad}
+
+
+def test_daily_load_restarts_after_a_stop_and_skips_models(spark, sf01, workdir, monkeypatch):
+    t = Tables(spark, sf01)
+    stored = {e.raw: t.read(e.raw) for e in loading.ENTITIES}
+    runs = t.load_runs.withColumn("run_models", F.lit(False))
+    last = t.api_responses.agg(F.max("run_id")).first()[0]
+    few = t.api_responses.where(F.col("run_id") > last - 10_000_000)
+    merge_and_write, write_text = loading.merge_and_write, jobs.files.write_text
+
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    def stopped_after(step):
+        def run(spark, entity, *args, **kwargs):
+            out = merge_and_write(spark, entity, *args, **kwargs)
+            return stopped() if entity.name == step else out
+
+        return run
+
+    for target, name, stop in [(loading, "merge_and_write", stopped_after("repos")), (loading, "merge_and_write", stopped_after("issues")), (jobs.files, "write_text", stopped)]:
+        with monkeypatch.context() as m:
+            m.setattr(target, name, stop)
+            with pytest.raises(KeyboardInterrupt):
+                jobs.daily_load_run(spark, runs, few, stored, workdir)
+    restarted = jobs.daily_load_run(spark, runs, few, stored, workdir).collect()
+    assert not os.path.exists(f"{workdir}/marts")
+    assert restarted == jobs.daily_load_run(spark, runs, few, stored, f"{workdir}-whole").collect()
+    assert write_text is jobs.files.write_text

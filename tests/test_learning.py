@@ -64,13 +64,14 @@ def test_forecast_on_a_clean_weekly_series(spark):
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_topics_label_every_titled_issue_once(spark, request, which):
+def test_topics_label_every_issue_once(spark, request, which):
     folder = request.getfixturevalue(which)
     t = Tables(spark, folder)
     out = Q.issue_title_topics(spark, folder)
-    ids = t.raw_issues.where(F.col("title").isNotNull()).select("id").union(t.issue_fetches.select("id")).distinct()
+    ids = t.raw_issues.select("id").union(t.issue_fetches.select("id")).distinct()
     assert out.count() == ids.count() == out.select("issue_id").distinct().count()
-    assert out.select("topic").distinct().count() <= learning.TOPICS
+    assert out.where("topic >= 0").select("topic").distinct().count() <= learning.TOPICS
+    assert out.where("(topic = -1) != (title IS NULL)").count() == 0
     same = out.groupBy("title").agg(F.countDistinct("topic").alias("n")).where("n > 1").count()
     assert same == 0
 
@@ -96,16 +97,33 @@ def test_repo_forecast_on_clean_weekly_series_with_a_hot_repository(spark):
         assert r["day_of_week"] == (r["date_day"].weekday() + 1) % 7
 
 
-def test_repo_forecasts_cover_recent_repositories(spark, sf01):
+def test_repo_forecasts_cover_every_repository(spark, sf01):
     raw = Tables(spark, sf01).raw_commits
     out = learning.repo_commit_forecast(raw)
-    last = raw.agg(F.max(F.to_date("committed_at"))).first()[0]
-    recent = raw.where(F.to_date("committed_at") > F.date_sub(F.lit(last), 84)).where(F.col("repo_name").isNotNull())
-    assert out.select("repo_name").distinct().count() == recent.select("repo_name").distinct().count()
+    dated = raw.where(F.col("committed_at").isNotNull() & F.col("repo_name").isNotNull())
+    assert out.select("repo_name").distinct().count() == dated.select("repo_name").distinct().count()
     assert out.groupBy("repo_name").count().where("count != 14").count() == 0
     assert out.where("lower_commits > forecast_commits or forecast_commits > upper_commits").count() == 0
 
 
+def test_quiet_repository_and_rare_words_are_not_left_out(spark):
+    day = dt.datetime(2024, 1, 1, 12)
+    # made-up history: one repository was quiet for two years
+    rows = [("a", "quiet", day)] + [(f"b{i}", "busy", day + dt.timedelta(days=700 + i)) for i in range(30)]
+    out = learning.repo_commit_forecast(spark.createDataFrame(rows, "sha string, repo_name string, committed_at timestamp")).collect()
+    assert {r["repo_name"] for r in out} == {"quiet", "busy"}
+    assert all(r["forecast_commits"] < 0.05 for r in out if r["repo_name"] == "quiet")
+    layout = "id bigint, title string, fetched_at timestamp"
+    titles = ["crash on start"] * 5 + ["crash on exit"] * 5 + ["zyzzyva quokka"] * 2 + [None]
+    issues = spark.createDataFrame([(i, t, day) for i, t in enumerate(titles)], layout)
+    fetches = issues.where("false").selectExpr("1L AS run_id", "1L AS batch_pos", "*")
+    topics = {r["issue_id"]: r for r in learning.issue_title_topics(issues, fetches, k=3).collect()}
+    assert len(topics) == 13
+    assert topics[12]["topic"] == -1
+    assert topics[10]["topic"] == topics[11]["topic"]
+    assert "zyzzyva" in topics[10]["topic_terms"]
+
+
 def test_repo_forecast_matches_least_squares(spark, sf01):
     import numpy as np
 
@@ -115,18 +133,18 @@ def test_repo_forecast_matches_least_squares(spark, sf01):
         "repo_name", F.to_date("committed_at").alias("d")
     ).collect()
     last = max(r["d"] for r in rows)
-    start = last - dt.timedelta(days=83)
+    start = min(r["d"] for r in rows)
     counts = {}
     for r in rows:
-        if r["d"] >= start:
-            counts.setdefault(r["repo_name"], {}).setdefault(r["d"], 0)
-            counts[r["repo_name"]][r["d"]] += 1
-    days = [start + dt.timedelta(days=i) for i in range(84)]
+        counts.setdefault(r["repo_name"], {}).setdefault(r["d"], 0)
+        counts[r["repo_name"]][r["d"]] += 1
+    days = [start + dt.timedelta(days=i) for i in range((last - start).days + 1)]
+    weight = np.array([0.5 ** ((last - d).days / learning.HALF_LIFE_DAYS) for d in days])
 
     def design(ds):
         x = np.zeros((len(ds), 8))
         for i, d in enumerate(ds):
-            x[i, 0] = (d - start).days
+            x[i, 0] = (d - last).days
             x[i, 1 + (d.weekday() + 1) % 7] = 1.0
         return x
 
@@ -135,8 +153,8 @@ def test_repo_forecast_matches_least_squares(spark, sf01):
     fx = design(future)
     for name in sorted(counts, key=lambda n: -sum(counts[n].values()))[:5] + sorted(counts)[:3]:
         y = np.array([counts[name].get(d, 0) for d in days], dtype=float)
-        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-        sigma = np.sqrt(np.mean((y - x @ beta) ** 2))
+        beta, *_ = np.linalg.lstsq(x * np.sqrt(weight)[:, None], y * np.sqrt(weight), rcond=None)
+        sigma = np.sqrt(np.average((y - x @ beta) ** 2, weights=weight))
         for d, p in zip(future, fx @ beta):
             r = out[(name, d)]
             assert abs(r["forecast_commits"] - max(p, 0.0)) < 1e-6
