@@ -53,7 +53,7 @@ SEPARATORS = bytes(i if chr(i).isalnum() or i > 127 else 32 for i in range(256))
 
 def tokens(text: str | None) -> list[bytes]:
     """Lower-case words without punctuation."""
-    return (text or "").encode().lower().translate(SEPARATORS).split()
+    return (text or "").lower().encode().translate(SEPARATORS).split()
 
 
 class Passage(NamedTuple):
