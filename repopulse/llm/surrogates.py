@@ -1,7 +1,8 @@
 """Replace personal data by surrogates that keep its kind, format, script and gender.
 
 Found are e-mail addresses, phone and card numbers, IPv4 addresses, secrets
-after a word such as ``token =``, long hexadecimal keys, and names after a title.
+after a word such as ``token =``, long hexadecimal keys, and names after a
+title, with all further mentions of their words in the same text.
 A surrogate is drawn letter by letter with a key: digits become digits,
 vowels vowels and consonants consonants of the same script and case.  Names
 keep their last letters, which carry the gender; card numbers keep a valid
@@ -32,8 +33,10 @@ from repopulse.llm.text import free_name
 from repopulse.session import cut_lineage, shared_root
 
 # Titles that come before a name.
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sra", "господин", "госпожа"]
-NAME = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+"
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Doctor", "Prof", "Professor", "Herr", "Frau", "Monsieur", "Madame", "Mme"]
+TITLES += ["Señor", "Señora", "Sr", "Sra", "Dra", "господин", "госпожа", "доктор", "профессор"]
+TITLE = rf"\b(?:{'|'.join(TITLES)})\b"
+NAME = rf"(?!{TITLE})[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+"
 ENTITY = re.compile(
     rf"""(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
     |(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))
@@ -41,10 +44,11 @@ ENTITY = re.compile(
     |(?P<number>(?<![\w.])\d(?:[ -]?\d){{12,18}}(?!\w))
     |(?:\b(?:token|password|passwd|secret|api_?key)\s*[=:]\s*["']?)(?P<secret>[\w+/-]{{8,}})
     |(?P<hex>\b(?=[0-9a-fA-F]*\d)(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}})\b)
-    |\b(?:{"|".join(TITLES)})\b\.?[ ](?P<name>{NAME}(?:[ ]{NAME}){{0,2}})""",
+    |(?:{TITLE}\.?[ ])+(?P<name>{NAME}(?:[ ]{NAME}){{0,2}})""",
     re.VERBOSE,
 )
-HINT = re.compile("[0-9]|[=:@]|" + "|".join(TITLES))
+HINT = re.compile(f"[0-9]|[=:@]|{TITLE}")
+WORD = re.compile(r"[^\W\d_]+")
 #: Characters that may stand for each other.
 CLASSES = [
     "0123456789",
@@ -65,6 +69,17 @@ def entities(text: str | None) -> list[tuple[int, int, str]]:
             found += [(m.start(kind) + w.start(), m.start(kind) + w.end(), kind) for w in re.finditer(r"\S+", m[kind])]
         else:
             found.append((*m.span(kind), kind))
+    names = {text[start:end] for start, end, kind in found if kind == "name"}
+    if names:
+        # a mention inside another entity is replaced with it
+        taken = [*found, (len(text), len(text), "")]
+        at = 0
+        for m in WORD.finditer(text):
+            while taken[at][1] <= m.start():
+                at += 1
+            if m[0] in names and m.end() <= taken[at][0]:
+                found.append((*m.span(), "name"))
+        found.sort()
     return found
 
 

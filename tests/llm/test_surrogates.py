@@ -24,6 +24,23 @@ def test_kind_format_and_references_are_kept(documents, clashing):
     assert card[-1] == surrogates.check_digit(card[:-1])
 
 
+def test_later_mentions_of_a_name_get_its_surrogate(documents):
+    # The persons are made up for the test.
+    texts = [
+        "Smith was late. Mr. John Smith called. Smith's car, Smithson and John.",
+        "Prof. Dr. Weber wrote to Smith@shop.org; Weber",
+        "Smith without a title",
+        "Dr Smith",
+    ]
+    new = {r.doc_id: r.text for r in surrogates.with_surrogates(documents(list(enumerate(texts))), "key").collect()}
+    smith, weber = new[3].split()[1], new[1].split()[2]
+    john = new[0].split()[4]
+    assert not {"Smith", "John", "Weber"} & {smith, john, weber}
+    assert new[0] == f"{smith} was late. Mr. {john} {smith} called. {smith}'s car, Smithson and {john}."
+    assert new[1].startswith(f"Prof. Dr. {weber} wrote to ") and new[1].endswith(f".example; {weber}")
+    assert new[2] == texts[2]
+
+
 def test_surrogates_of_a_small_space_stay_distinct(spark):
     names = [a + b for a in "BCDFGHJKLMNPRSTVWZ" for b in "ae"]
     table = surrogates.surrogate_table(spark.createDataFrame([("name", n) for n in names], "kind string, value string"), "key").collect()
