@@ -8,6 +8,7 @@ that are close enough to it by cosine and length are candidates.  A candidate co
 longest common subsequence of words covers nearly all of the passage, or covers
 most of it and the window also holds the answer in full.
 
+Passages of a long item overlap, so an excerpt may begin at any of its words.
 Windows overlap so that every run of words as long as a passage lies inside
 one of them.  A passage is searched by its rarest words, as many as make up
 ``KEPT_WEIGHT`` of its weight; windows without enough of such weight are passed
@@ -36,6 +37,8 @@ from repopulse.llm.text import free_name
 from repopulse.session import cut_lineage, shared_root
 
 MIN_WORDS, PASSAGE_WORDS = 8, 64
+#: Words between the starts of two passages of a long item.
+PASSAGE_STEP = 16
 #: Words between the starts of two windows; a window spans three such steps.
 STEP = PASSAGE_WORDS // 2
 #: Passages searched in one pass over the corpus, and in one latent space.
@@ -64,8 +67,8 @@ class Passage(NamedTuple):
 
 def benchmark_passages(item_id: int | None, text: str | None, answer: str | None) -> list[Passage]:
     words = tokens(text)
-    n = max(1, -(-len(words) // PASSAGE_WORDS))
-    cuts = [words[len(words) * i // n : len(words) * (i + 1) // n] for i in range(n)]
+    last = max(0, len(words) - PASSAGE_WORDS)
+    cuts = [words[i : i + PASSAGE_WORDS] for i in [*range(0, last, PASSAGE_STEP), last]]
     return [Passage(item_id, w, tokens(answer) or w[-ANSWER_WORDS:]) for w in cuts if len(w) >= MIN_WORDS]
 
 
@@ -229,8 +232,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range((numbered.agg(F.max("block")).first()[0] or 0) + 1):
         rows = numbered.where(F.col("block") == block).drop("block").collect()
         passages = [p for r in rows for p in benchmark_passages(*r)]
-        if passages:
-            found = found.unionByName(search(docs, passages))
+        for begin in range(0, len(passages), BLOCK_PASSAGES):
+            found = found.unionByName(search(docs, passages[begin : begin + BLOCK_PASSAGES]))
     return found.groupBy(*keys, "item_id").agg(F.max("share").alias("share"))
 
 

@@ -30,6 +30,17 @@ def test_finds_copies_and_rewordings_only(spark, documents, clashing):
     assert {r.doc_id for r in left.collect()} == {*range(10, 40), 41, 42}
 
 
+def leaks(spark, documents, texts, benchmark, columns="item_id long, text string"):
+    docs = documents([(i, " ".join(words)) for i, words in enumerate(texts)]).select("doc_id", "text")
+    return {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, spark.createDataFrame(benchmark, columns)).collect()}
+
+
+def test_finds_excerpts_that_begin_at_any_word_of_a_long_item(spark, documents):
+    item = prose(200)
+    texts = [prose(50) + item[i : i + 89] + prose(50) for i in range(112)]
+    assert leaks(spark, documents, texts, [(1, " ".join(item))]) == {(i, 1) for i in range(112)}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = documents([(1, " ".join(prose(50)))])
