@@ -1,18 +1,20 @@
 """Find documents that hold benchmark passages, also reworded ones.
 
 Benchmark items are cut into passages and weighted by TF-IDF, with document
-frequencies counted over the whole corpus.  Shards of passages are reduced by
-a randomised singular value decomposition, one Spark task for each.  Every
-window of every document is folded into these latent spaces, and passages
-that are close enough to it by cosine and length are candidates.  A candidate counts if the
+frequencies counted over the whole corpus.  Shards of passages are turned to
+their own axes by a randomised singular value decomposition, one Spark task for
+each.  Every window of every document is folded into these latent spaces, and
+passages that it covers well enough are candidates.  A candidate counts if the
 longest common subsequence of words covers nearly all of the passage, or covers
-most of it and the window also holds the answer in full.
+most of it and the window also holds the answer in full; where the benchmark
+names no answer, most of a passage of ``TELLING_WORDS`` is enough if it lies
+close together, as words that unrelated texts have in common are scattered.
 
 Passages of a long item overlap, so an excerpt may begin at any of its words.
 Windows overlap so that every run of words as long as a passage lies inside
-one of them.  A passage is searched by its rarest words, as many as make up
-``KEPT_WEIGHT`` of its weight; windows without enough of such weight are passed
-over, as they cannot cover any passage.
+one of them.  A rewording may replace the rarest words, so a window is passed
+over only if it covers less than the passage's most common words weigh, as many
+as a reworded copy must keep.
 
 Defined results: null and empty texts hold nothing; rows that repeat a doc_id
 are all searched; equal items are all reported; items of fewer than
@@ -43,14 +45,10 @@ PASSAGE_STEP = 16
 STEP = PASSAGE_WORDS // 2
 #: Passages searched in one pass over the corpus, and in one latent space.
 BLOCK_PASSAGES, SHARD_PASSAGES = 1024, 256
-KEPT_WEIGHT = 0.6
-#: A candidate's least cosine with the window, and the least share of its length that the window's vector covers.  The
-#: cosine is low where a window holds further passages, so the cover does most of the choosing.
-MIN_COSINE, MIN_COVER = 0.2, 0.5
 #: Shares of a passage's words that a copy and a reworded copy have in common with it.
 COPIED, REWORDED = 0.8, 0.6
-#: Words at the end of a passage that stand for its answer where the benchmark names none.
-ANSWER_WORDS = 8
+#: Of passages this long, unrelated texts have at most 0.45 of the words in common within ``SPREAD`` times their length.
+TELLING_WORDS, SPREAD = 15, 1.25
 SEPARATORS = bytes(i if chr(i).isalnum() or i > 127 else 32 for i in range(256))
 
 
@@ -69,7 +67,7 @@ def benchmark_passages(item_id: int | None, text: str | None, answer: str | None
     words = tokens(text)
     last = max(0, len(words) - PASSAGE_WORDS)
     cuts = [words[i : i + PASSAGE_WORDS] for i in [*range(0, last, PASSAGE_STEP), last]]
-    return [Passage(item_id, w, tokens(answer) or w[-ANSWER_WORDS:]) for w in cuts if len(w) >= MIN_WORDS]
+    return [Passage(item_id, w, tokens(answer)) for w in cuts if len(w) >= MIN_WORDS]
 
 
 def common_words(masks: dict[bytes, int], length: int, words: list[bytes]) -> int:
@@ -81,6 +79,12 @@ def common_words(masks: dict[bytes, int], length: int, words: list[bytes]) -> in
     return length - row.bit_count()
 
 
+def close_words(masks: dict[bytes, int], length: int, words: list[bytes]) -> int:
+    """The most common words within ``SPREAD`` times the length of the first sequence."""
+    span = int(SPREAD * length)
+    return max(common_words(masks, length, words[i : i + span]) for i in range(max(1, len(words) - span + 1)))
+
+
 def places(words: list[bytes]) -> dict[bytes, int]:
     masks: dict[bytes, int] = {}
     for i, word in enumerate(words):
@@ -112,7 +116,7 @@ def window_counts(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.ndarray,
 
 
 def latent_space(rows: pd.DataFrame) -> pd.DataFrame:
-    """Reduce one shard's TF-IDF passages (passage, term, weight): a vector for each term and each passage."""
+    """The axes of one shard's TF-IDF passages (passage, term, weight): a vector for each term and each passage."""
     passages, row = np.unique(rows["passage"], return_inverse=True)
     terms, column = np.unique(rows["term"], return_inverse=True)
     matrix = np.zeros((len(passages), len(terms)), np.float32)
@@ -134,13 +138,12 @@ class Index:
         every = {w: i for i, w in enumerate(vocabulary)}
         seen, steps = window_counts(docs, every)
         weight = np.log((1 + steps) / (1 + seen)) + 1e-3
-        rows = []
+        rows, self.least = [], np.zeros(len(passages), np.float32)
         for i, p in enumerate(passages):
             term, n = np.unique([every[w] for w in p.words], return_counts=True)
-            rarest = np.argsort(-weight[term], kind="stable")
-            share = np.cumsum((n * weight[term] ** 2)[rarest])
-            kept = rarest[: np.searchsorted(share, KEPT_WEIGHT * share[-1]) + 1]
-            rows += [(i // SHARD_PASSAGES, i, int(term[k]), float(n[k] * weight[term[k]])) for k in kept]
+            rows += [(i // SHARD_PASSAGES, i, int(t), float(k * weight[t])) for t, k in zip(term, n)]
+            lightest = np.sort(np.repeat(weight[term] ** 2, n))
+            self.least[i] = 0.999 * lightest[: int(np.ceil(REWORDED * len(p.words) - 1e-9))].sum()
         table = pd.DataFrame(rows, columns=["shard", "passage", "term", "weight"])
         used = np.unique(table["term"])
         self.terms = {vocabulary[t]: i for i, t in enumerate(used)}
@@ -155,9 +158,8 @@ class Index:
             folded = np.zeros((len(used), len(axes)), np.float32)
             folded[terms] = axes.T * self.weight[terms, None]
             vectors = np.frombuffer(s["places"], np.float32).reshape(len(found), -1)
-            self.spaces.append((found, folded, vectors, np.linalg.norm(vectors, axis=1)))
-        norms = table.groupby("passage")["weight"].apply(lambda w: (w**2).sum())
-        self.least = MIN_COVER**2 * norms.min()
+            self.spaces.append((found, folded, vectors))
+        self.distinct = [frozenset(p.words) for p in passages]
         self.masks = [(places(p.words), places(p.answer)) for p in passages]
 
     def candidates(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
@@ -170,30 +172,41 @@ class Index:
         at = np.flatnonzero(ids >= 0)
         doc = np.searchsorted(first_word, at, side="right") - 1
         step, ids = first_step[doc] + (at - first_word[doc]) // STEP, ids[at]
-        weight = np.bincount(step, self.weight[ids] ** 2, minlength=steps.sum() + 2)
-        windows = np.flatnonzero(weight[:-2] + weight[1:-1] + weight[2:] >= self.least)
-        for begin in range(0, len(windows), 1024):
-            some = windows[begin : begin + 1024]
-            start, end = np.searchsorted(step, some), np.searchsorted(step, some + 3)
-            n = end - start
-            chosen = ids[np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            edges = np.cumsum(n) - n
-            length = np.sqrt(np.add.reduceat(self.weight[chosen] ** 2, edges))
-            for found, folded, vectors, norms in self.spaces:
-                cosine = np.add.reduceat(folded[chosen], edges, axis=0) @ vectors.T / (length[:, None] * norms)
-                near = (cosine >= MIN_COSINE) & (cosine * length[:, None] >= MIN_COVER * norms)
-                for w, p in np.argwhere(near):
-                    d = np.searchsorted(first_step, some[w], side="right") - 1
-                    yield int(d), int(some[w] - first_step[d]) * STEP, int(found[p])
+        for begin in range(0, steps.sum(), 1024):
+            some = slice(*np.searchsorted(step, [begin, begin + 1026]))
+            here, edges = np.unique(step[some], return_index=True)
+            if not len(here):
+                continue
+            for found, folded, vectors in self.spaces:
+                part = np.zeros((1026, folded.shape[1]), np.float32)
+                part[here - begin] = np.add.reduceat(folded[ids[some]], edges, axis=0)
+                near = (part[:-2] + part[1:-1] + part[2:]) @ vectors.T >= self.least[found]
+                window, passage = np.nonzero(near)
+                d = np.searchsorted(first_step, begin + window, side="right") - 1
+                yield from zip(d.tolist(), ((begin + window - first_step[d]) * STEP).tolist(), found[passage].tolist())
 
     def held(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, float]]:
         """(document, passage, share of the passage's words in common) for every passage a document holds."""
+        at = None
         for d, start, p in self.candidates(docs):
-            window, passage = docs[d][start : start + 3 * STEP], self.passages[p]
+            if at != (d, start):
+                at, window = (d, start), docs[d][start : start + 3 * STEP]
+                known = frozenset(window)
+            passage = self.passages[p]
+            length = len(passage.words)
+            if len(self.distinct[p] - known) > (1 - REWORDED) * length + 1e-9:
+                continue
             words, answer = self.masks[p]
-            share = common_words(words, len(passage.words), window) / len(passage.words)
-            if share >= COPIED or share >= REWORDED and common_words(answer, len(passage.answer), window) == len(passage.answer):
+            share = common_words(words, length, window) / length
+            if share >= COPIED:
                 yield d, p, share
+            elif share >= REWORDED:
+                if passage.answer:
+                    reworded = common_words(answer, len(passage.answer), window) == len(passage.answer)
+                else:
+                    reworded = length >= TELLING_WORDS and close_words(words, length, window) >= REWORDED * length
+                if reworded:
+                    yield d, p, share
 
 
 def search(docs: DataFrame, passages: list[Passage]) -> DataFrame:

@@ -41,6 +41,20 @@ def test_finds_excerpts_that_begin_at_any_word_of_a_long_item(spark, documents):
     assert leaks(spark, documents, texts, [(1, " ".join(item))]) == {(i, 1) for i in range(112)}
 
 
+def test_finds_rewordings_of_rare_and_final_words(spark, documents):
+    items = [prose(n) for n in (20, 40, 59) for _ in range(8)]
+    texts = []
+    for n, item in enumerate(items):
+        rare = [i for i, word in enumerate(item) if word not in COMMON]
+        changed = {len(item) - 1, *draw.sample(rare, int(len(item) * (0.25, 0.3)[n % 2]))}
+        texts.append(prose(40) + [f"new{i}" if i in changed else word for i, word in enumerate(item)] + prose(60))
+    texts += [prose(200) for _ in range(50)]
+    assert leaks(spark, documents, texts, [(i, " ".join(w)) for i, w in enumerate(items)]) == {(i, i) for i in range(len(items))}
+    # a named answer must be there in full
+    named = [(i, " ".join(w), answer) for i, (w, answer) in enumerate(zip(items, ["absent answer", " ".join(texts[1][:2])]))]
+    assert leaks(spark, documents, texts, named, "item_id long, text string, answer string") == {(1, 1)}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = documents([(1, " ".join(prose(50)))])
