@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import decontamination, line_templates, mixing, passages, quality_rules, simhash, surrogates, token_archive, url_filter
+from repopulse.llm import decontamination, divergence, line_templates, mixing, passages, quality_rules, simhash, surrogates, token_archive, url_filter
 from repopulse.session import new_work_dir
 from repopulse.sources.tables import read_table
 
@@ -87,3 +87,8 @@ def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return surrogates.with_surrogates(docs, os.environ.get("SURROGATE_KEY", "repopulse"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ from each other, and the terms each overuses."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
