@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import decontamination, divergence, line_templates, mixing, passages, quality_rules, simhash, surrogates, token_archive, url_filter
+from repopulse.llm import decontamination, divergence, line_templates, mixing, passages, phrases, quality_rules, simhash, surrogates, token_archive, url_filter
 from repopulse.session import new_work_dir
 from repopulse.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How much the sources of each language differ from each other, and the terms each overuses."""
     return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words come together most above chance."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
