@@ -11,8 +11,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from repopulse.llm import decontamination, divergence, line_templates, mixing, passages, phrases, quality_rules, simhash, surrogates, token_archive, url_filter
+from repopulse.llm import decontamination, divergence, line_templates, mixing, passages, phrases, quality_rules, simhash, surrogates, token_archive, toxicity, url_filter
 from repopulse.session import new_work_dir
 from repopulse.sources.tables import read_table
 
@@ -97,3 +98,15 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words come together most above chance."""
     return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+#: One document in this many is kept from the toxicity model, to measure it by.
+HELD_OUT = 5
+
+
+def toxicity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, and whether it was kept from the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scores = toxicity.toxicity_scores(read_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
