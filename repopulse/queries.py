@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import approx, graph, quality
-from repopulse.plans import activity, cards, history, jobs, learning, loading, marts, staging
+from repopulse.plans import activity, cards, history, jobs, learning, loading, marts, refresh, staging
 from repopulse.plans import runs as runs_plans
 from repopulse.session import new_work_dir
 from repopulse.sources import api
@@ -359,6 +359,17 @@ def daily_load_run(spark: SparkSession, folder: str) -> DataFrame:
         return exc.result
 
 
+def incremental_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the marts of the stored tables, load the fetch tables and refresh the marts; changed rows of each."""
+    t = Tables(spark, folder)
+    out = new_work_dir(spark, "incremental_marts")
+    before = {e.raw: t.read(e.raw) for e in loading.ENTITIES}
+    batches = {e.fetches: t.read(e.fetches) for e in loading.ENTITIES}
+    refresh.publish(spark, f"{out}/marts", before)
+    after = {e.raw: loading.merge_and_write(spark, e, before[e.raw], batches[e.fetches], table_path(out, e.raw)) for e in loading.ENTITIES}
+    return refresh.refresh(spark, f"{out}/marts", refresh.Load(before, after, batches), f"{out}/changes")
+
+
 # --- streaming ----------------------------------------------------------------------------
 
 
