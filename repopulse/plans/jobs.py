@@ -243,18 +243,8 @@ def _first_run_with_null_key(batches: dict[str, DataFrame]) -> int | None:
 # --- live load: search, plan, fetch, land, then the daily load --------------------------
 
 
-def live_load(
-    spark: SparkSession,
-    run: dict,
-    transport_factory,
-    stored: dict[str, DataFrame],
-    landing: str,
-    out_folder: str,
-    partitions: int = 8,
-    sleep=None,
-    clock=None,
-) -> DataFrame:
-    """Fetch one run from the API, land its responses, and apply it with :func:`daily_load_run`.
+def land_run(spark: SparkSession, run: dict, transport_factory, landing: str, partitions: int = 8, sleep=None, clock=None) -> tuple[DataFrame, DataFrame]:
+    """Fetch one run from the API and land its responses; returns the run's row and the responses.
 
     ``run`` holds the load-run row (``run_id``, ``started_at``, ``language``,
     ``num_repos``, ``max_commit_pages`` and the other ``load_runs`` columns).
@@ -266,21 +256,28 @@ def live_load(
     kwargs = {k: v for k, v in {"sleep": sleep, "clock": clock}.items() if v is not None}
     runs = spark.createDataFrame([run], LOAD_RUNS_SCHEMA)
     search = runs.select(
-        "run_id", F.lit("search").alias("endpoint"), F.lit(None).cast("string").alias("owner"),
+        "run_id", F.lit(0).alias("seq"), F.lit("search").alias("endpoint"), F.lit(None).cast("string").alias("owner"),
         F.lit(None).cast("string").alias("repo"), "language", "num_repos", F.lit(None).cast("int").alias("max_pages"),
     )
     search_path = f"{landing}/run_id={run['run_id']}/search"
     fetch.fetch_pages(search, transport_factory, 1, **kwargs).write.mode("overwrite").parquet(search_path)
     landed_search = spark.read.parquet(search_path)
     repos = api.extract_repos(api.resolve_attempts(landed_search), runs)
-    groups = api.plan_requests(repos, runs).select("run_id", "endpoint", "owner", "repo").distinct()
+    # the commits and then the issues of each repository, in the order of the search
+    place = F.min(2 * F.col("seq") + (F.col("endpoint") == "issues").cast("int")).alias("seq")
+    groups = api.plan_requests(repos, runs).groupBy("run_id", "endpoint", "owner", "repo").agg(place)
     requests = groups.join(runs.select("run_id", F.col("max_commit_pages").alias("max_pages")), "run_id").select(
-        "run_id", "endpoint", "owner", "repo", F.lit(None).cast("string").alias("language"),
+        "run_id", "seq", "endpoint", "owner", "repo", F.lit(None).cast("string").alias("language"),
         F.lit(None).cast("int").alias("num_repos"), "max_pages",
     )
     pages_path = f"{landing}/run_id={run['run_id']}/pages"
     fetch.fetch_pages(requests, transport_factory, partitions, **kwargs).write.mode("overwrite").parquet(pages_path)
-    responses = spark.read.parquet(search_path).unionByName(spark.read.parquet(pages_path))
+    return runs, spark.read.parquet(search_path).unionByName(spark.read.parquet(pages_path))
+
+
+def live_load(spark: SparkSession, run: dict, transport_factory, stored: dict[str, DataFrame], landing: str, out_folder: str, **fetching) -> DataFrame:
+    """Fetch and land one run (see :func:`land_run`) and apply it with :func:`daily_load_run`."""
+    runs, responses = land_run(spark, run, transport_factory, landing, **fetching)
     return daily_load_run(spark, runs, responses, stored, out_folder)
 
 

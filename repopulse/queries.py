@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import approx, graph, quality
-from repopulse.plans import activity, cards, history, jobs, learning, loading, marts, refresh, staging
+from repopulse.plans import activity, cards, history, jobs, learning, loading, marts, refresh, schedule, staging
 from repopulse.plans import runs as runs_plans
 from repopulse.session import new_work_dir
 from repopulse.sources import api
@@ -359,6 +359,14 @@ def daily_load_run(spark: SparkSession, folder: str) -> DataFrame:
         return exc.result
 
 
+def scheduled_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Call the load once for each landed run, on a state that starts as the stored raw tables."""
+    t = Tables(spark, folder)
+    state = new_work_dir(spark, "scheduled_load")
+    schedule.start(spark, state, {e.raw: t.read(e.raw) for e in loading.ENTITIES})
+    return schedule.load_landed_runs(spark, state, t.load_runs, t.api_responses)
+
+
 def incremental_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the marts of the stored tables, load the fetch tables and refresh the marts; changed rows of each."""
     t = Tables(spark, folder)

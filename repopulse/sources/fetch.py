@@ -17,7 +17,6 @@ within the host's rate limits.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
 import time
 from collections.abc import Callable, Iterator
@@ -113,10 +112,11 @@ def fetch_pages(
 ) -> DataFrame:
     """Fetch every request group of ``requests`` on the executors.
 
-    ``requests`` has ``run_id, endpoint, owner, repo, language, num_repos,
-    max_pages`` (search rows leave owner and repo null).  Request ids are
-    derived from the group and page, so a re-executed task emits the same
-    ids; land the output once before using it twice.
+    ``requests`` has ``run_id, seq, endpoint, owner, repo, language,
+    num_repos, max_pages`` (search rows leave owner and repo null).  ``seq``
+    numbers the groups of a run.  Request ids ascend by it and then by page, so
+    rows are applied in this order whichever task is done first, and a
+    re-executed task emits the same ids; land the output once before using it twice.
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
@@ -125,16 +125,14 @@ def fetch_pages(
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                key = repr((rec["run_id"], rec["endpoint"], rec.get("owner"), rec.get("repo"))).encode()
-                base = int.from_bytes(hashlib.blake2b(key, digest_size=5).digest(), "big")
-                counter = iter(range(1 << 20))
-                rows.extend(_walk_group(rec, transport, sleep, clock, lambda: (base << 20) + next(counter)))
+                request_ids = iter(range(int(rec["seq"]) << 20, int(rec["seq"]) + 1 << 20))
+                rows.extend(_walk_group(rec, transport, sleep, clock, lambda: next(request_ids)))
             if rows:
                 yield pd.DataFrame(rows)[[f.split()[0] for f in ATTEMPT_SCHEMA.split(", ")]]
 
     spread = requests.repartition(partitions, "run_id", "owner", "repo")
     return spread.mapInPandas(run, ATTEMPT_SCHEMA).withColumn(
-        "response_id", F.xxhash64("request_id", "attempt")
+        "response_id", F.xxhash64("run_id", "request_id", "attempt")
     )
 
 

@@ -34,12 +34,12 @@ def test_fetch_walks_pages_and_retries(spark):
     waits = []
     reqs = spark.createDataFrame(
         [
-            (1, "search", None, None, "python", 150, None),
-            (1, "commits", "o", "r", None, None, 3),
-            (1, "commits", "o", "gone", None, None, 3),
-            (1, "issues", "o", "busy", None, None, None),
+            (1, 0, "search", None, None, "python", 150, None),
+            (1, 2, "commits", "o", "r", None, None, 3),
+            (1, 4, "commits", "o", "gone", None, None, 3),
+            (1, 7, "issues", "o", "busy", None, None, None),
         ],
-        "run_id long, endpoint string, owner string, repo string, language string, num_repos int, max_pages int",
+        "run_id long, seq int, endpoint string, owner string, repo string, language string, num_repos int, max_pages int",
     )
     out = fetch.fetch_pages(reqs, factory, partitions=2, sleep=waits.append, clock=lambda: T0).cache()
     rows = out.collect()
