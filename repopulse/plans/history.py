@@ -320,3 +320,22 @@ def issue_first_state_change(raw_issues: DataFrame, issue_fetches: DataFrame) ->
     return join_on(counts, median, ["repo_name"], "left").select(
         "repo_name", "issues", "changed_issues", F.col("p_0").alias("median_hours_to_change")
     )
+
+
+def issue_reopen_rate_by_repo(raw_issues: DataFrame, issue_fetches: DataFrame) -> DataFrame:
+    """Share of closed issues later seen open again, per repository name and month of the first closing."""
+    obs = observations(raw_issues, issue_fetches, "id", ["repo_name", "closed_at"])
+    closed = F.col("closed_at").isNotNull()
+    per_issue = obs.groupBy("id").agg(
+        F.min(order_struct(OBS_ORDER, ["repo_name"])).getField("repo_name").alias("repo_name"),
+        F.min(F.when(closed, order_struct(OBS_ORDER, ["closed_at"]))).alias("first_closed"),
+        F.min(F.when(closed, F.struct(*OBS_ORDER))).alias("closed_from"),
+        F.max(F.when(~closed, F.struct(*OBS_ORDER))).alias("open_until"),
+    )
+    month = F.trunc(C.utc_date(F.col("first_closed.closed_at")), "month").alias("month_start")
+    reopened = F.count_if(F.coalesce(F.col("open_until") > F.col("closed_from"), F.lit(False)))
+    return (
+        per_issue.where(F.col("first_closed").isNotNull()).groupBy("repo_name", month)
+        .agg(F.count(F.lit(1)).alias("closed_issues"), reopened.alias("reopened_issues"))
+        .withColumn("reopen_rate", F.col("reopened_issues") / F.col("closed_issues"))
+    )

@@ -92,6 +92,26 @@ def load_raw(spark: SparkSession, stored: dict[str, DataFrame], batches: dict[st
     return reduce(DataFrame.unionByName, rows)
 
 
+def contradiction(state: str = "state", closed_at: str = "closed_at") -> F.Column:
+    """Why an issue sighting cannot be trusted: an undeclared state, or one that its close time contradicts; else null."""
+    text, closed = F.col(state), F.col(closed_at).isNotNull()
+    return F.when(~text.isin("open", "closed"), F.lit("bad_state")).when((text == "closed") != closed, F.lit("state_mismatch"))
+
+
+def audited_issue_load(spark: SparkSession, raw_issues: DataFrame, issue_fetches: DataFrame, out_folder: str) -> DataFrame:
+    """Merge the issue sightings that are consistent, and write those held back apart, with the reason.
+
+    The merged table goes to ``<out_folder>/raw_issues.parquet``, and the rows
+    held back to ``<out_folder>/held_back``, which is returned.
+    """
+    merge.validate_keys(issue_fetches, ISSUES.key, ISSUES.fetches)
+    judged = issue_fetches.withColumn("reason", contradiction())
+    held_back = judged.where(F.col("reason").isNotNull()).dropDuplicates(["run_id", "batch_pos"])
+    held = write_and_read(spark, held_back.select("run_id", "batch_pos", "id", "state", "closed_at", "reason"), f"{out_folder}/held_back")
+    merge_and_write(spark, ISSUES, raw_issues, judged.where(F.col("reason").isNull()).drop("reason"), table_path(out_folder, "raw_issues"))
+    return held
+
+
 def create_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the raw tables that are missing; existing tables keep their rows.
 

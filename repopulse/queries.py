@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import approx, graph, quality
-from repopulse.plans import activity, cards, history, jobs, learning, loading, marts, refresh, schedule, staging
+from repopulse.plans import activity, cards, history, jobs, learning, loading, marts, refresh, replay, schedule, staging
 from repopulse.plans import runs as runs_plans
 from repopulse.session import new_work_dir
-from repopulse.sources import api
+from repopulse.sources import api, inventory
 from repopulse.sources.tables import Tables, table_path
 from repopulse.streaming import changelog, incremental, monitors
 
@@ -116,8 +116,10 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The 17 declared checks as a report (use the build jobs to fail a run on it)."""
-    return quality.quality_report(models(spark, folder))
+    """Write the report of the 17 declared checks; raises if one failed."""
+    report = loading.write_and_read(spark, quality.quality_report(models(spark, folder)), new_work_dir(spark, "quality_report"))
+    quality.raise_on_failures(report.collect(), report=report, result=report)
+    return report
 
 
 def name_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,6 +277,32 @@ def load_raw(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_raw(spark, stored, batches, new_work_dir(spark, "load_raw"))
 
 
+#: The last run that restored tables hold: the end of March 2026.
+RESTORED_RUN = 202603312359
+
+
+def _stored_and_fetched(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    t = Tables(spark, folder)
+    return {e.raw: t.read(e.raw) for e in loading.ENTITIES}, {e.fetches: t.read(e.fetches) for e in loading.ENTITIES}
+
+
+def restore_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw tables as they stood after a run, and list every record that later runs added or changed."""
+    return replay.restore(spark, *_stored_and_fetched(spark, folder), RESTORED_RUN, new_work_dir(spark, "restore_raw_tables"))
+
+
+def backfill_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the rows of runs that did not complete, and list every record that this adds or changes."""
+    runs = replay.failed_runs(Tables(spark, folder).load_runs)
+    return replay.backfill(spark, *_stored_and_fetched(spark, folder), runs, new_work_dir(spark, "backfill_runs"))
+
+
+def audited_issue_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the issue sightings that are consistent; the rows held back, with the reason."""
+    t = Tables(spark, folder)
+    return loading.audited_issue_load(spark, t.raw_issues, t.issue_fetches, new_work_dir(spark, "audited_issue_load"))
+
+
 def create_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create missing raw tables in ``folder``; existing ones are left as they are."""
     return loading.create_raw_tables(spark, folder)
@@ -316,7 +344,12 @@ def extract_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return api.quarantine_bad_responses(_resolved(spark, folder))
+    """Write the responses that cannot be used apart, and list them."""
+    return loading.write_and_read(spark, api.quarantine_bad_responses(_resolved(spark, folder)), new_work_dir(spark, "quarantine"))
+
+
+def api_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.field_inventory(_resolved(spark, folder))
 
 
 def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,27 +369,16 @@ def fetch_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild and check the models; the row counts are returned even when a check fails.
-
-    The job itself raises after writing its report (see
-    :func:`repopulse.plans.jobs.build_marts`); as a query it reports the
-    counts and leaves the failures to the written report.
-    """
+    """Rebuild and check the models; raises once the report is written if a check failed."""
     t = Tables(spark, folder)
-    try:
-        return jobs.build_marts(spark, t.raw_repos, t.raw_commits, t.raw_issues, new_work_dir(spark, "build_marts"))
-    except quality.QualityCheckFailed as exc:
-        return exc.result
+    return jobs.build_marts(spark, t.raw_repos, t.raw_commits, t.raw_issues, new_work_dir(spark, "build_marts"))
 
 
 def daily_load_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the scheduled load over every landed run; per-run counts even when a check fails."""
+    """Run the scheduled load over every landed run; raises once all is written if a check failed."""
     t = Tables(spark, folder)
     stored = {e.raw: t.read(e.raw) for e in loading.ENTITIES}
-    try:
-        return jobs.daily_load_run(spark, t.load_runs, t.api_responses, stored, new_work_dir(spark, "daily_load"))
-    except quality.QualityCheckFailed as exc:
-        return exc.result
+    return jobs.daily_load_run(spark, t.load_runs, t.api_responses, stored, new_work_dir(spark, "daily_load"))
 
 
 def scheduled_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,6 +517,12 @@ def issue_first_state_change(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return history.issue_first_state_change(t.raw_issues, t.issue_fetches)
 
+
+def issue_reopen_rate_by_repo(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.issue_reopen_rate_by_repo(t.raw_issues, t.issue_fetches)
+
+
 def available() -> list[str]:
     """Names of all queries of this module."""
     import inspect

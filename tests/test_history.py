@@ -18,6 +18,9 @@ QUERIES = [
     "ingest_lag_by_run",
     "run_yield",
     "issue_first_state_change",
+    "issue_reopen_rate_by_repo",
+    "restore_raw_tables",
+    "audited_issue_load",
 ]
 
 
