@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from repopulse.operators.merge import validate_keys
 from repopulse.plans.loading import ENTITIES, Entity
 from repopulse.sources import files
 from repopulse.streaming.changelog import read_fetch_stream
@@ -133,6 +134,8 @@ def _batch_writer(spark: SparkSession, e: Entity, out: str, stored: DataFrame):
     root = f"{out}/{e.name}/state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # a null key stops the stream before anything is written
+        validate_keys(batch, e.key, e.fetches)
         manifest = _manifest(spark, root, before=batch_id)
         keyed = batch.withColumn("bucket", _bucket(e.key))
         # at most BUCKETS values

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repopulse import queries as Q
+from repopulse.operators.merge import BatchRejected
 from repopulse.plans import loading
 from repopulse.plans.sql import reference_sql
 from repopulse.sources.tables import Tables
@@ -107,3 +108,11 @@ def test_incremental_batch_rewrites_only_its_buckets(spark, sf01, workdir):
     got = incremental.table(spark, e, out, t.raw_issues)
     want = loading.merged(e, t.raw_issues, t.issue_fetches.where(F.col("run_id") < 202602010000).unionByName(one))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_incremental_load_stops_at_a_null_key(spark, odd, workdir):
+    t = Tables(spark, odd)
+    write = incremental._batch_writer(spark, loading.ISSUES, workdir, t.raw_issues)
+    with pytest.raises(BatchRejected):
+        write(t.issue_fetches.limit(5).withColumn("id", F.lit(None).cast("long")), 0)
+    assert not os.path.exists(f"{workdir}/issues")
