@@ -11,7 +11,8 @@ check digit; addresses keep octets below 256.
 Equal entities get equal surrogates everywhere, so references stay together;
 a name is replaced word by word, so a surname keeps pointing to the same
 person.  Different entities get different surrogates: where two drew the same
-one, or one drew what is itself an entity of the corpus, they draw again.
+one, or one drew what is itself an entity of the corpus, they draw again, and grow
+longer after some draws, so that this ends.
 
 Defined results: null texts stay null and texts without an entity stay as they
 are; repeated rows are replaced alike; an empty table gives an empty result.
@@ -21,7 +22,9 @@ Other columns pass through, whatever their names.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pandas as pd
@@ -52,9 +55,20 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Characters that may stand for each other.
 CLASSES = [
     "0123456789",
-    *(c for low in ("aeiou", "bcdfghjklmnprstvwz", "аеиоу", "бвгджзклмнпрст", "αειου", "βγδζθκλμνπρστ") for c in (low, low.upper())),
+    *(c for low in ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αειου", "βγδζθκλμνπρστ") for c in (low, low.upper())),
 ]
 CLASS_OF = {ord(c): group for group in CLASSES for c in group}
+
+
+@lru_cache(maxsize=4096)
+def alike(character: str) -> str:
+    """Characters that may stand for this one: of its class, else letters of its kind that lie near it in its script."""
+    if ord(character) in CLASS_OF or not character.isalnum():
+        return CLASS_OF.get(ord(character), "")
+    first, kind = ord(character) & ~63, unicodedata.category(character)
+    return "".join(c for c in map(chr, range(first, first + 64)) if unicodedata.category(c) == kind)
+
+
 HEX = {False: "0123456789abcdef", True: "0123456789ABCDEF"}
 
 
@@ -69,7 +83,7 @@ def entities(text: str | None) -> list[tuple[int, int, str]]:
             found += [(m.start(kind) + w.start(), m.start(kind) + w.end(), kind) for w in re.finditer(r"\S+", m[kind])]
         else:
             found.append((*m.span(kind), kind))
-    names = {text[start:end] for start, end, kind in found if kind == "name"}
+    names = {text[start:end].lower() for start, end, kind in found if kind == "name"}
     if names:
         # a mention inside another entity is replaced with it
         taken = [*found, (len(text), len(text), "")]
@@ -77,7 +91,8 @@ def entities(text: str | None) -> list[tuple[int, int, str]]:
         for m in WORD.finditer(text):
             while taken[at][1] <= m.start():
                 at += 1
-            if m[0] in names and m.end() <= taken[at][0]:
+            # a common word may be a name as well, but then it is not written in lower case
+            if not m[0][0].islower() and m[0].lower() in names and m.end() <= taken[at][0]:
                 found.append((*m.span(), "name"))
         found.sort()
     return found
@@ -103,20 +118,22 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
         return group[byte % len(group)]
 
     def redraw(text: str) -> str:
-        return "".join(draw(CLASS_OF[ord(c)]) if ord(c) in CLASS_OF else c for c in text)
+        return "".join(draw(alike(c)) if alike(c) else c for c in text)
 
-    more = redraw("a" * (attempt // 8)) if kind in ("name", "email", "secret") else ""
+    more = redraw(("a" if kind in ("name", "email", "secret") else "0") * (attempt // 8))
     if kind == "ip":
         return ".".join(str((ord(draw(BYTES)) * 256 + ord(draw(BYTES))) % 254 + 1) for _ in range(4))
     if kind == "email":
         local, _, domain = value.rpartition("@")
         return f"{redraw(local)}{more}@{redraw(domain.rpartition('.')[0])}.example"
     if kind == "name":
-        kept = 2 if len(value) > 4 else 1
-        return redraw(value[:-kept]) + more + value[-kept:]
+        # only scripts with cases write the gender in the last letters
+        kept = 0 if len(value) < 3 or value.upper() == value.lower() else 2 if len(value) > 4 else 1
+        return redraw(value[: len(value) - kept]) + more + value[len(value) - kept :]
     if kind == "hex" or kind == "secret" and re.fullmatch("[0-9a-f]+|[0-9A-F]+", value):
         return "".join(draw(HEX[value.isupper()]) for _ in value) + more
-    country = re.match(r"\+\d+|", value)[0]
+    # without a separator behind it, only the first digit surely belongs to the country
+    country = re.match(r"\+\d{1,3}(?=\D)|\+\d|", value)[0]
     new = country + redraw(value[len(country) :])
     digits, plain = re.sub(r"\D", "", value), re.sub(r"\D", "", new)
     if kind == "number" and value[-1] == check_digit(digits[:-1]):
@@ -160,19 +177,21 @@ def with_surrogates(docs: DataFrame, key: str, replaced: str = "n_replaced") ->
     columns = docs.columns
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string()), ("before", pa.string())]))
+        kind = pa.list_(pa.struct([(field, pa.string()) for field in ("kind", "value", "before", "written")]))
         for batch in batches:
             rows = []
             for text in batch.column(columns.index("text")).to_pylist():
                 at, row = 0, []
                 for start, end, what in entities(text):
-                    row.append({"kind": what, "value": text[start:end], "before": text[at:start]})
+                    value = text[start:end]
+                    written = None if what != "name" else "upper" if value.isupper() and len(value) > 1 else "title"
+                    row.append({"kind": what, "value": value.lower() if written else value, "before": text[at:start], "written": written})
                     at = end
                 # the rest of the text stands behind the last entity
                 rows.append([*row, {"kind": None, "value": None, "before": text[at:]}] if row else [])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*columns, spans])
 
-    schema = docs.limit(0).withColumn(spans, F.lit(None).cast("array<struct<kind: string, value: string, before: string>>")).schema
+    schema = docs.limit(0).withColumn(spans, F.lit(None).cast("array<struct<kind: string, value: string, before: string, written: string>>")).schema
     searched = docs.mapInArrow(find, schema)
     name = free_name(docs, replaced)
     clean = searched.where(F.size(spans) == 0).select(*(F.col(f"`{c}`") for c in columns), F.lit(0).alias(name))
@@ -181,9 +200,13 @@ def with_surrogates(docs: DataFrame, key: str, replaced: str = "n_replaced") ->
     table = surrogate_table(found, key)
     pair = F.struct(F.concat_ws(":", "kind", "value"), "surrogate")
     maps = found.join(table, ["kind", "value"]).groupBy(F.col("of").alias(of)).agg(F.map_from_entries(F.collect_list(pair)).alias(new))
-    pieces = F.transform(
-        F.col(spans), lambda s: F.concat(s["before"], F.coalesce(F.col(new)[F.concat_ws(":", s["kind"], s["value"])], F.lit("")))
-    )
+
+    def piece(span: F.Column) -> F.Column:
+        drawn = F.coalesce(F.col(new)[F.concat_ws(":", span["kind"], span["value"])], F.lit(""))
+        written = F.when(span["written"] == "upper", F.upper(drawn)).when(span["written"] == "title", F.initcap(drawn))
+        return F.concat(span["before"], F.coalesce(written, drawn))
+
+    pieces = F.transform(F.col(spans), piece)
     joined = dirty.join(maps, dirty[parts] == maps[of])
     changed = joined.select(
         *(F.array_join(pieces, "").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns), (F.size(spans) - 1).alias(name)

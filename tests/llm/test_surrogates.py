@@ -41,6 +41,25 @@ def test_later_mentions_of_a_name_get_its_surrogate(documents):
     assert new[2] == texts[2]
 
 
+def test_no_value_survives_in_any_script_or_format(documents):
+    # Names and numbers are made up for the test.
+    names = ["Yu", "Li", "Wyx", "Šimůnek", "Иванов", "Щукина", "Παππάς", "李明", "محمد", "O", "SMITH"]
+    phones = ["+12125550134", "+1 (212) 555-0134", "+49 30 1234567", "(212) 555-0134", "212-555-0134", "+442071234567"]
+    titled = [f"Dr. {n} called. Later {n} and {n.upper()} left." for n in names]
+    texts = [*titled, *(f"call {p} now" for p in phones)]
+    new = {r.doc_id: r.text for r in surrogates.with_surrogates(documents(list(enumerate(texts))), "key").collect()}
+    for i, name in enumerate(names):
+        if surrogates.entities(texts[i]):
+            assert name.lower() not in new[i].lower().replace("called", "").replace("later", "").replace("left", ""), (name, new[i])
+            words = new[i].replace(".", "").split()
+            assert words[1] == words[4] and words[1].upper() == words[6].upper()
+        else:
+            assert len(name) == 1
+    for i, phone in enumerate(phones, len(names)):
+        got = new[i][5:-4]
+        assert got != phone and [c.isdigit() for c in got] == [c.isdigit() for c in phone]
+
+
 def test_surrogates_of_a_small_space_stay_distinct(spark):
     names = [a + b for a in "BCDFGHJKLMNPRSTVWZ" for b in "ae"]
     table = surrogates.surrogate_table(spark.createDataFrame([("name", n) for n in names], "kind string, value string"), "key").collect()
