@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import approx, graph, quality
-from repopulse.plans import activity, cards, history, jobs, learning, loading, marts, refresh, replay, schedule, staging
+from repopulse.plans import activity, cards, history, jobs, learning, loading, marts, names, refresh, replay, schedule, staging
 from repopulse.plans import runs as runs_plans
 from repopulse.session import new_work_dir
 from repopulse.sources import api, inventory
@@ -523,6 +523,13 @@ def issue_reopen_rate_by_repo(spark: SparkSession, folder: str) -> DataFrame:
     return history.issue_reopen_rate_by_repo(t.raw_issues, t.issue_fetches)
 
 
+def link_facts_by_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The repository that held the name of each merged commit and issue when it was fetched."""
+    stored, fetches = _stored_and_fetched(spark, folder)
+    tables = [loading.merged(e, stored[e.raw], fetches[e.fetches]) for e in (loading.COMMITS, loading.ISSUES)]
+    return names.link_facts(stored["raw_repos"], fetches["repo_fetches"], *tables)
+
+
 def available() -> list[str]:
     """Names of all queries of this module."""
     import inspect
