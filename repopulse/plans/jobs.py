@@ -37,7 +37,8 @@ REPORT_SCHEMA = "model string, column_name string, check_name string, failures b
 FRESHNESS_DELAY = dt.timedelta(hours=1)
 
 
-FACT_MARTS = ("fact_commits", "fact_issues")
+# Fact marts and the key that tells their rows apart.
+FACT_MARTS = {"fact_commits": "sha", "fact_issues": "issue_id"}
 # Folder-level partition column of the fact marts: the first day of the event's month.
 PARTITION_COLUMN = "date_month"
 
@@ -46,9 +47,9 @@ def write_mart(df: DataFrame, name: str, path: str) -> None:
     """Replace one mart.  Facts are partitioned by event month and sorted by name within files.
 
     Month partitions let date-bounded readers skip whole folders (daily ones
-    would be tiny); range partitioning on (month, name) spreads a busy month
-    over many tasks and leaves files sorted, so Parquet row-group statistics
-    also skip on repository name.
+    would be tiny); range partitioning on (month, name, key) spreads a busy
+    month, and a busy repository's month too, over many tasks and leaves files
+    sorted, so Parquet row-group statistics also skip on repository name.
     """
     if name not in FACT_MARTS:
         df.write.mode("overwrite").parquet(path)
@@ -56,7 +57,7 @@ def write_mart(df: DataFrame, name: str, path: str) -> None:
     month = F.trunc(F.col("date_day"), "month")
     (
         df.withColumn(PARTITION_COLUMN, month)
-        .repartitionByRange(PARTITION_COLUMN, "repo_name")
+        .repartitionByRange(PARTITION_COLUMN, "repo_name", FACT_MARTS[name])
         .sortWithinPartitions(PARTITION_COLUMN, "repo_name")
         .write.mode("overwrite")
         .partitionBy(PARTITION_COLUMN)

@@ -134,3 +134,16 @@ def test_daily_load_restarts_after_a_stop_and_skips_models(spark, sf01, workdir,
     assert not os.path.exists(f"{workdir}/marts")
     assert restarted == jobs.daily_load_run(spark, runs, few, stored, f"{workdir}-whole").collect()
     assert write_text is jobs.files.write_text
+
+
+def test_a_busy_repository_is_written_by_several_tasks(spark, workdir):
+    facts = spark.range(40_000).select(
+        F.sha1(F.col("id").cast("string")).alias("sha"), F.lit("busy").alias("repo_name"), F.lit("2026-01-05").cast("date").alias("date_day")
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # rows this few would be put together again
+    try:
+        jobs.write_mart(facts, "fact_commits", f"{workdir}/facts")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [f for f in os.listdir(f"{workdir}/facts/date_month=2026-01-01") if f.endswith(".parquet")]
+    assert len(files) > 1
