@@ -29,6 +29,9 @@ from repopulse.sources.api import COMMITS_PER_PAGE, DEFAULT_RETRY_AFTER, ISSUES_
 
 Transport = Callable[[str, dict], tuple[int, str, dict]]
 
+# Low bits of a request id that number the pages of its group.
+PAGE_BITS = 20
+
 ATTEMPT_SCHEMA = (
     "request_id bigint, run_id bigint, endpoint string, owner string, repo string, language string, "
     "page int, per_page int, attempt int, status int, retry_after int, requested_at timestamp, body string"
@@ -125,7 +128,7 @@ def fetch_pages(
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                request_ids = iter(range(int(rec["seq"]) << 20, int(rec["seq"]) + 1 << 20))
+                request_ids = iter(range(int(rec["seq"]) << PAGE_BITS, int(rec["seq"]) + 1 << PAGE_BITS))
                 rows.extend(_walk_group(rec, transport, sleep, clock, lambda: next(request_ids)))
             if rows:
                 yield pd.DataFrame(rows)[[f.split()[0] for f in ATTEMPT_SCHEMA.split(", ")]]
