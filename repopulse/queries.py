@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import approx, graph, quality
-from repopulse.plans import activity, cards, history, jobs, learning, loading, marts, names, refresh, replay, schedule, staging
+from repopulse.plans import activity, cards, check_history, history, jobs, learning, loading, marts, names, refresh, replay, schedule, staging
 from repopulse.plans import runs as runs_plans
 from repopulse.session import new_work_dir
-from repopulse.sources import api, inventory
+from repopulse.sources import api, inventory, walk
 from repopulse.sources.tables import Tables, table_path
 from repopulse.streaming import changelog, incremental, monitors
 
@@ -352,6 +352,13 @@ def api_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.field_inventory(_resolved(spark, folder))
 
 
+def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page a live load asks for, in its order, answered from the stored tables instead of the code host."""
+    t = Tables(spark, folder)
+    host = walk.StoredHost(t.raw_repos, t.raw_commits, t.commit_fetches, t.raw_issues)
+    return walk.requested_pages(spark, host, "python")
+
+
 def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
     runs = Tables(spark, folder).load_runs
     return api.plan_requests(api.extract_repos(_resolved(spark, folder), runs), runs)
@@ -400,6 +407,14 @@ def incremental_marts(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh(spark, f"{out}/marts", refresh.Load(before, after, batches), f"{out}/changes")
 
 
+def quality_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures of every declared check after each run, and what the run changed."""
+    state = new_work_dir(spark, "quality_by_run")
+    stored, fetches = _stored_and_fetched(spark, folder)
+    check_history.start(spark, state, stored)
+    return check_history.count_runs(spark, state, fetches)
+
+
 # --- streaming ----------------------------------------------------------------------------
 
 
