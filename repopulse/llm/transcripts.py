@@ -5,12 +5,15 @@ roles, each split into the line that opens a turn and lines that continue it.
 A line shows its speaker marker (the words before a colon), its length and how
 it ends.  The probabilities are counted from labelled lines, with Spark; the
 likeliest states of a transcript are found by the Viterbi algorithm, and each
-opening line starts a turn, without its marker.
+opening line starts a turn.  Its marker is cut off only if the model knows it as
+a speaker of that role; any other words before a colon are part of the text.
 
 Defined results: a null or empty transcript has no turns and renders as an
-empty text; blank lines inside a turn are kept; repeated rows are parsed alike;
-a model trained on nothing takes every line as the first role's; an empty table
-gives an empty result.  Only the key and the text column are read.
+empty text; blank lines inside a turn are kept; repeated rows are parsed alike,
+and count once in training; a model trained on nothing takes every line as the
+first role's; an empty table gives an empty result.  A very long transcript is
+parsed whole, with memory in proportion to its lines.  Only the key and the text
+column are read.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ MARKER = re.compile(r"^\s*[*\[(]*([^\W\d_]+(?: [^\W\d_]+)?)[*\])]*\s*:[* ]*")
 #: Most different values of a feature that the model tells apart, the commonest first; the others count as one.
 MAX_VALUES = 1000
 OTHER = "other"
+#: Share of a role's opening lines that bear a marker, from which on it names a speaker.
+SPEAKER_SHARE = 0.01
 
 
 def marker(line: str) -> str:
@@ -70,6 +75,12 @@ class Model(NamedTuple):
             path.append(int(back[i, path[-1]]))
         return path[::-1]
 
+    def names_speaker(self, line: str, state: int) -> bool:
+        """Whether the line, which opens a turn in this state, begins with a speaker's marker."""
+        found = marker(line)
+        known = self.emit[0].get(found) if found and found != OTHER else None
+        return known is not None and known[state] >= np.log(SPEAKER_SHARE) and known[state] > known[state + 1]
+
 
 def labelled_lines(turns: DataFrame) -> DataFrame:
     """(key, at, state, values) of labelled turns (key, turn, role, text), whose texts still have their markers."""
@@ -93,7 +104,8 @@ def labelled_lines(turns: DataFrame) -> DataFrame:
 
 def train(turns: DataFrame) -> Model:
     """Count the model's probabilities over all labelled turns (key, turn, role, text)."""
-    lines = labelled_lines(turns)
+    once = turns.groupBy("key", "turn").agg(F.min(F.struct("role", "text")).alias("said")).select("key", "turn", "said.*")
+    lines = labelled_lines(once)
     first, step = np.ones(N_STATES), np.ones((N_STATES, N_STATES))
     before = F.lag("state").over(Window.partitionBy("key").orderBy("turn", "line"))
     for row in lines.select("state", before.alias("before")).groupBy("before", "state").count().collect():
@@ -102,12 +114,16 @@ def train(turns: DataFrame) -> Model:
         else:
             step[row["before"], row["state"]] += row["count"]
     seen = lines.select("state", F.posexplode("values").alias("feature", "value")).groupBy("feature", "value").pivot("state", list(range(N_STATES))).count()
-    total = sum((F.coalesce(F.col(f"`{s}`"), F.lit(0)) for s in range(N_STATES)), F.lit(0))
+    by_state = [F.coalesce(F.col(f"`{s}`"), F.lit(0)) for s in range(N_STATES)]
+    total = sum(by_state, F.lit(0))
+    everything = {r["feature"]: np.array(r[1:], float) for r in seen.groupBy("feature").agg(*(F.sum(c) for c in by_state)).collect()}
     emit = []
     for feature in range(3):
-        counts = {OTHER: np.ones(N_STATES)}
+        counts = {}
         for row in seen.where(F.col("feature") == feature).orderBy(total.desc(), "value").limit(MAX_VALUES).collect():
-            counts[row["value"]] = np.array([row[str(s)] or 0 for s in range(N_STATES)]) + 0.1
+            counts[row["value"]] = np.array([row[str(s)] or 0 for s in range(N_STATES)], float)
+        rest = everything.get(feature, np.zeros(N_STATES)) - sum(counts.values(), np.zeros(N_STATES))
+        counts = {value: n + 0.1 for value, n in counts.items()} | {OTHER: counts.get(OTHER, 0) + rest + 1}
         whole = sum(counts.values())
         emit.append({value: np.log(n / whole) for value, n in counts.items()})
     return Model(np.log(first / first.sum()), np.log(step / step.sum(1, keepdims=True)), emit)
@@ -122,7 +138,8 @@ def turns_of(text: str | None, model: Model) -> list[dict[str, str]]:
     for line, state in zip(lines, model.states(lines)):
         role = ROLES[state // 2]
         if state % 2 == 0 or not turns or turns[-1][0] != role:
-            turns.append((role, [MARKER.sub("", line)]))
+            opening = 2 * (state // 2)
+            turns.append((role, [MARKER.sub("", line) if model.names_speaker(line, opening) else line]))
         else:
             turns[-1][1].append(line)
     return [{"role": role, "text": "\n".join(own)} for role, own in turns]
