@@ -9,12 +9,14 @@ not by its volume, so they are built from a one-row range and joined freely.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import columns as C
 from repopulse.operators.ordering import ranked
-from repopulse.operators.ranking import exact_percentiles, join_on
+from repopulse.operators.ranking import cumulative_before, exact_percentiles, join_on
 
 
 def _day_spine(bounds: DataFrame, start: str = "start", end: str = "end", name: str = "date_day") -> DataFrame:
@@ -298,3 +300,33 @@ def author_retention(raw_commits: DataFrame) -> DataFrame:
         .withColumn("retention_rate", F.col("retained_authors") / F.col("active_authors"))
         .orderBy("month_start")
     )
+
+
+CLOSURE_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def issue_closure_rates(raw_issues: DataFrame, as_of: dt.datetime = CLOSURE_AS_OF) -> DataFrame:
+    """Share of issues closed within 30 days and median days to close, with open issues counted as long as they were seen.
+
+    The share still open is the Kaplan-Meier estimate: at every age at which
+    issues closed, it shrinks by the share that closed of those that got so old.
+    """
+    until = F.lit(as_of).cast("timestamp")
+    closed = F.col("closed_at").isNotNull() & (F.col("closed_at") <= until)
+    micros = F.unix_micros(F.when(closed, F.col("closed_at")).otherwise(until)) - F.unix_micros("created_at")
+    ages = raw_issues.where(F.col("created_at") < until).select("repo_name", F.greatest(micros, F.lit(0)).alias("age"), closed.alias("closed"))
+    by_age = ages.groupBy("repo_name", "age").agg(F.count(F.lit(1)).alias("n"), F.count_if("closed").alias("n_closed"))
+    younger = cumulative_before(by_age, ["repo_name"], [F.col("age")], "n", "younger")
+    totals = by_age.groupBy("repo_name").agg(F.sum("n").alias("issues"), F.sum("n_closed").alias("closed_issues"))
+    old = F.col("issues") - F.col("younger")
+    # products are sums of logarithms; once all have closed, nothing is left open
+    shrink = F.when(F.col("n_closed") == old, F.lit(-1e6)).otherwise(F.log1p(-F.col("n_closed") / old))
+    steps = join_on(younger, totals, ["repo_name"]).where("n_closed > 0").withColumn("shrink", shrink).select("repo_name", "age", "shrink")
+    still_open = F.exp(F.col("before") + F.col("shrink"))
+    day = 86_400_000_000
+    rates = cumulative_before(steps, ["repo_name"], [F.col("age")], "shrink", "before").groupBy("repo_name").agg(
+        F.sum(F.when(F.col("age") <= 30 * day, F.col("shrink"))).alias("month"),
+        F.min(F.when(still_open <= 0.5 + 1e-9, F.col("age") / day)).alias("median_days"),
+    )
+    closed_30d = 1 - F.exp(F.coalesce("month", F.lit(0.0)))
+    return join_on(totals, rates, ["repo_name"], "left").select("repo_name", "issues", "closed_issues", closed_30d.alias("closed_30d"), "median_days")

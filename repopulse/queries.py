@@ -159,6 +159,11 @@ def issue_close_time_stats(spark: SparkSession, folder: str) -> DataFrame:
     return activity.issue_close_time_stats(models(spark, folder).stg_issues)
 
 
+def issue_closure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon each repository closes its issues, with the ones still open counted too."""
+    return activity.issue_closure_rates(Tables(spark, folder).raw_issues)
+
+
 def open_issue_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     return activity.open_issue_backlog_daily(Tables(spark, folder).raw_issues)
 
