@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repopulse.session import cut_lineage, shared_root
+
 ROLES = ("system", "user", "assistant")
 #: Even states open a turn of a role, odd ones continue it.
 N_STATES = 2 * len(ROLES)
@@ -105,7 +107,8 @@ def labelled_lines(turns: DataFrame) -> DataFrame:
 def train(turns: DataFrame) -> Model:
     """Count the model's probabilities over all labelled turns (key, turn, role, text)."""
     once = turns.groupBy("key", "turn").agg(F.min(F.struct("role", "text")).alias("said")).select("key", "turn", "said.*")
-    lines = labelled_lines(once)
+    shared_root(turns.sparkSession)
+    lines = cut_lineage(labelled_lines(once))  # counted several times, and small without the texts
     first, step = np.ones(N_STATES), np.ones((N_STATES, N_STATES))
     before = F.lag("state").over(Window.partitionBy("key").orderBy("turn", "line"))
     for row in lines.select("state", before.alias("before")).groupBy("before", "state").count().collect():
