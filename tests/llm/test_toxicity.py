@@ -71,6 +71,14 @@ def test_letter_sequences_match_plain_code():
     assert toxicity.letter_buckets([b"abc"])[1].tolist() == bucket[word == 1].tolist()
 
 
+def test_texts_of_one_short_word(spark):
+    docs = spark.createDataFrame([(1, "A."), (2, "é"), (3, "ab"), (4, "Re.")], DOCUMENT)
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 0)], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels).collect()}
+    assert sorted(score) == [1, 2, 3, 4] and score[2] > max(score[1], score[3])
+    assert [len(toxicity.letter_buckets([w])[0]) for w in (b"a", b"ab")] == [2, 4]
+
+
 def test_held_out_documents_of_the_corpus(spark, sf01):
     result = queries.toxicity_verdicts(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").where("held_out")
     right = result.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0]
