@@ -1,4 +1,5 @@
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,12 @@ def test_a_busy_repository_is_written_by_several_tasks(spark, workdir):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = [f for f in os.listdir(f"{workdir}/facts/date_month=2026-01-01") if f.endswith(".parquet")]
     assert len(files) > 1
+
+
+def test_models_that_do_not_need_each_other_are_built_at_the_same_time(spark, sf001, workdir, monkeypatch):
+    t = Tables(spark, sf001)
+    both = threading.Barrier(2, timeout=60)  # breaks unless two models are written at once
+    write = jobs.write_mart
+    monkeypatch.setattr(jobs, "write_mart", lambda *args: both.wait() >= 0 and write(*args))
+    jobs.build_marts(spark, t.raw_repos, t.raw_commits, t.raw_issues, workdir, fail=False)
+    assert not both.broken and os.path.exists(f"{workdir}/fact_issues")

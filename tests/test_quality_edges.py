@@ -61,3 +61,13 @@ def test_model_report_has_only_own_checks(spark):
     assert quality.model_report(m, "dim_dates") is None
     own = {(r["column_name"], r["check_name"]) for r in quality.model_report(m, "fact_issues").collect()}
     assert own == {("issue_id", "unique"), ("issue_id", "not_null"), ("repo_id", "relationships"), ("date_key", "relationships")}
+
+
+def test_skipped_checks_are_those_of_the_model(spark):
+    m = small_models(spark, ["open"])
+    for model in ("stg_repos", "stg_issues", "fact_commits"):
+        run = {(r["model"], r["column_name"], r["check_name"]) for r in quality.model_report(m, model).collect()}
+        skipped = quality.skipped_checks(model)
+        assert {s[:3] for s in skipped} == run and len(skipped) == len(run)
+        assert {s[3:] for s in skipped} == {(None, "skipped")}
+    assert quality.skipped_checks("dim_dates") == []
