@@ -69,3 +69,9 @@ def test_shares_are_exact_for_large_counts():
     total = 8_999_999_999_999_999
     counts = np.array([0, 1, 10**12 + 7, total - 2], np.int64)
     assert divergence.shares(counts, total).tolist() == [1 + 10**9 * (int(n) + 2) // total for n in counts]
+
+
+def test_counts_are_dealt_out_once(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "s")], DOCUMENT)
+    plan = divergence.kept_terms(divergence.term_counts(docs), 1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
